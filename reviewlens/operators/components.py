@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.operators.skew import join_per_key
+from reviewlens.operators.skew import hot_keys, salted_join
 from reviewlens.session import checkpoint_root
 
 
@@ -36,17 +36,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                   .distinct()
                   .checkpoint())
     out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+    hot_sources = hot_keys(out_degree, "src", "n").checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
 
     while True:
-        neighbour_labels = join_per_key(
+        # Labels shared by many nodes are hot keys of the pointer-jumping join;
+        # they are read off the previous round's labels, which are already stored.
+        label_sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+        hot_labels = hot_keys(label_sizes, "label", "n").checkpoint()
+        neighbour_labels = salted_join(
             links, labels.select(F.col("node").alias("src"), F.col("label").alias("src_label")),
-            "src", ["dst"], key_counts=out_degree)
+            "src", ["dst"], hot_sources)
         offered = neighbour_labels.select(F.col("dst").alias("node"), F.col("src_label").alias("label"))
         spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = join_per_key(
+        jumped = salted_join(
             spread, spread.select(F.col("node").alias("label"), F.col("label").alias("label_of_label")),
-            "label", ["node"])
+            "label", ["node"], hot_labels)
         new_labels = (jumped.select("node", F.least("label", "label_of_label").alias("label"))
                             .checkpoint())
         changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "node")

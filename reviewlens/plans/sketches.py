@@ -5,8 +5,8 @@
   count needs no (pair, reviewer) shuffle and no edge deduplication.
 * Frequent words use Spark's ``approx_top_k`` (a mergeable frequent-items
   sketch) per year, merged map-side like any partial aggregate.
-* The number of distinct pairs is estimated with a HyperLogLog over pair
-  hashes: pairs are generated and hashed in place, and only one small sketch
+* The number of distinct pairs is estimated with a HyperLogLog sketch over
+  pair hashes: pairs are generated and hashed in place, and only one small sketch
   per task is shuffled, which makes it a cheap way to size the exact report.
 """
 
@@ -44,15 +44,20 @@ def estimated_top_words(reviews: DataFrame, k: int = 10, min_year: int = 1999,
                  .where(F.col("rank") <= k))
 
 
-def estimated_pair_volume(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """One row: estimated distinct product pairs and distinct reviewers."""
+def estimated_pair_volume(reviews: DataFrame, lg_k: int = 14) -> DataFrame:
+    """One row: estimated distinct product pairs and distinct reviewers.
+
+    HyperLogLog sketches with 2^lg_k buckets (about 0.8% relative error at
+    the default) are built per task and merged; NULLs are skipped, so one
+    aggregate over the tagged union counts both.
+    """
     kept = filter_required_fields(reviews).select("user_id", "product_id")
     pair_hashes = self_pairs(kept).select(F.xxhash64("product_a", "product_b").alias("_pair"),
                                           F.lit(None).cast("string").alias("_user"))
     users = kept.select(F.lit(None).cast("bigint").alias("_pair"), F.col("user_id").alias("_user"))
     both = pair_hashes.unionByName(users)
-    return both.agg(F.approx_count_distinct("_pair", rsd).cast("bigint").alias("n_pairs_est"),
-                    F.approx_count_distinct("_user", rsd).cast("bigint").alias("n_users_est"))
+    return both.agg(F.hll_sketch_estimate(F.hll_sketch_agg("_pair", lg_k)).alias("n_pairs_est"),
+                    F.hll_sketch_estimate(F.hll_sketch_agg("_user", lg_k)).alias("n_users_est"))
 
 
 def approx_common_users_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:

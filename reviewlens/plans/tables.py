@@ -11,20 +11,33 @@ ISO_LINES = "review_text_iso"
 REVIEW_ROWS = "review_rows"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Repartition a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one large row group is read by a single task; spreading
+    it lets the parsing and tokenising run on every core. Large inputs have
+    many splits already and pass through unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def epoch_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the epoch-dialect export (Unix-seconds times)."""
-    return read_line_table(spark, table_path(tables_dir, EPOCH_LINES))
+    return spread_small_input(read_line_table(spark, table_path(tables_dir, EPOCH_LINES)))
 
 
 def iso_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the ISO-dialect export (``yyyy-MM-dd`` dates)."""
-    return read_line_table(spark, table_path(tables_dir, ISO_LINES))
+    return spread_small_input(read_line_table(spark, table_path(tables_dir, ISO_LINES)))
 
 
 def review_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed review records."""
-    return spark.read.parquet(table_path(tables_dir, REVIEW_ROWS))
+    return spread_small_input(spark.read.parquet(table_path(tables_dir, REVIEW_ROWS)))

@@ -55,7 +55,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def field_array(value: Column | str = "value") -> Column:
     """All comma-separated pieces of a line once its trailing commas are gone."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.split(F.regexp_replace(v, r",+\z", ""), ",", -1)
+    return F.split(F.rtrim(v, F.lit(",")), ",", -1)
 
 
 def split_fields(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -63,13 +63,16 @@ def split_fields(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> Data
 
     Fields past ``n_fields`` are NULL and pieces after the tenth are not
     returned. Columns named in ``keep`` are carried through unchanged.
+
+    The fields come out of a one-element ``inline``: filters on them then
+    stay above the generator instead of being pushed down with the split
+    copied into every condition, so each line is split exactly once.
     """
-    parts = lines.select(*keep, field_array().alias("_parts"))
-    return parts.select(
-        *keep,
-        F.size("_parts").alias("n_fields"),
-        *[F.get(F.col("_parts"), i).alias(name) for i, name in enumerate(FIELD_NAMES)],
-    )
+    parts = F.col("_parts")
+    fields = F.struct(F.size(parts).alias("n_fields"),
+                      *[F.get(parts, i).alias(name) for i, name in enumerate(FIELD_NAMES)])
+    return (lines.select(*keep, field_array().alias("_parts"))
+                 .select(*keep, F.inline(F.array(fields))))
 
 
 def well_formed(fields: DataFrame) -> DataFrame:
