@@ -61,8 +61,7 @@ def test_first_pair_is_in_review_order(spark):
          (6, "U2", "P7"), (7, "U3", "P1"), (8, "U3", "P1"), (None, "U4", "P2"), (9, "U4", "P3")],
         "review_id bigint, user_id string, product_id string")
     got = {r.user_id: (r.product_a, r.product_b) for r in pairs.first_pair_per_user(df).collect()}
-    assert got == {"U1": ("P2", "P3"), "U2": ("P5", "P9"), "U4": ("P3", "P2") if False else ("P2", "P3")}
-    assert got["U4"] == ("P2", "P3")
+    assert got == {"U1": ("P2", "P3"), "U2": ("P5", "P9"), "U4": ("P2", "P3")}
 
 
 def brute_first_pair(entries):
