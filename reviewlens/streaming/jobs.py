@@ -9,9 +9,9 @@ batch operators of the library are reused unchanged on the streaming frames.
   updated keys to a changelog table (``streaming.sinks``); the current result
   is each key's latest row. There is no watermark, so late lines still update
   their own year and no year is ever closed.
-* Pair counts and first pairs keep per-reviewer state in committed tables and
-  update it in ``foreachBatch`` with joins, which stays distributed however
-  many products a reviewer has.
+* Pair counts and first pairs keep per-reviewer state in committed tables,
+  partitioned by a hash bucket of the reviewer, and update it in
+  ``foreachBatch`` with joins that read only the buckets a batch touches.
 
 A job stopped at any point and started again with the same checkpoint and
 output continues where it stopped: uncommitted batches are replayed and
@@ -36,7 +36,8 @@ from reviewlens.session import fresh_work_dir
 from reviewlens.sources import fs
 from reviewlens.sources.ingest import EPOCH, parse_lines, quarantine_lines
 from reviewlens.sources.lines import LINE_SCHEMA, at_least_fields, split_fields
-from reviewlens.streaming.sinks import commit_batch, latest_per_key, read_changelog
+from reviewlens.streaming.sinks import (BUCKET_COLUMN, commit_batch, commit_user_batch, latest_per_key,
+                                        read_changelog, touched_buckets)
 
 
 def stream_source(spark: SparkSession, path: str) -> str:
@@ -147,7 +148,8 @@ FIRST_PAIR_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()),
 
 def _new_pairs(spark: SparkSession, new_edges: DataFrame, edges_table: str, batch_id: int) -> DataFrame:
     """Pairs that this batch's first-seen edges add: new with earlier, and new with new."""
-    old = read_changelog(spark, edges_table, EDGE_SCHEMA, before_batch=batch_id).select("user_id", "product_id")
+    old = read_changelog(spark, edges_table, EDGE_SCHEMA, before_batch=batch_id,
+                         buckets=touched_buckets(new_edges)).select("user_id", "product_id")
     with_old = (new_edges.alias("n").join(old.alias("o"), "user_id")
                 .where(F.col("n.product_id") != F.col("o.product_id"))
                 .select("user_id",
@@ -176,7 +178,7 @@ def start_pair_counts(spark: SparkSession, source: str, output: str, checkpoint:
         deltas = (_new_pairs(spark, new_edges, edges_table, batch_id)
                   .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("users")))
         commit_batch(deltas, deltas_table, batch_id)
-        commit_batch(new_edges, edges_table, batch_id)
+        commit_user_batch(new_edges, edges_table, batch_id)
         new_edges.unpersist()
 
     return _start(edges.writeStream.outputMode("append").foreachBatch(process), checkpoint, once)
@@ -204,12 +206,16 @@ def start_first_pairs(spark: SparkSession, source: str, output: str, checkpoint:
         seen = (batch.groupBy("user_id", "product_id")
                      .agg(F.min(F.struct(F.col("review_id").isNull().alias("null_last"),
                                          F.col("review_id").alias("o"))).alias("f")))
-        commit_batch(seen, seen_table, batch_id)
-        touched = batch.select("user_id").distinct()
-        history = (read_changelog(spark, seen_table, FIRST_SEEN_SCHEMA, before_batch=batch_id + 1)
+        seen = seen.persist()
+        commit_user_batch(seen, seen_table, batch_id)
+        touched = seen.select("user_id").distinct()
+        history = (read_changelog(spark, seen_table, FIRST_SEEN_SCHEMA, before_batch=batch_id + 1,
+                                  buckets=touched_buckets(seen))
+                   .drop(BUCKET_COLUMN)
                    .join(touched, "user_id", "left_semi")
                    .groupBy("user_id", "product_id").agg(F.min("f").alias("f")))
         commit_batch(first_pair_per_user(history, order="f"), pairs_table, batch_id)
+        seen.unpersist()
 
     return _start(rows.writeStream.outputMode("append").foreachBatch(process), checkpoint, once)
 

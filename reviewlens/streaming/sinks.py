@@ -24,26 +24,57 @@ def batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch_id={batch_id}"
 
 
-def commit_batch(df: DataFrame, table: str, batch_id: int) -> bool:
+# Hash buckets of reviewer ids used to partition per-reviewer state tables,
+# so a micro-batch reads only the buckets of the reviewers it touches.
+USER_BUCKETS = 64
+BUCKET_COLUMN = "user_bucket"
+
+
+def user_bucket(user: str = "user_id", buckets: int = USER_BUCKETS):
+    return F.pmod(F.xxhash64(F.col(user)), F.lit(buckets)).cast("int")
+
+
+def commit_batch(df: DataFrame, table: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> bool:
     """Write ``df`` as micro-batch ``batch_id`` of ``table`` unless already committed."""
     spark = df.sparkSession
     final = batch_path(table, batch_id)
     if fs.is_complete(spark, final):
         return False
     attempt = f"{table.rstrip('/')}/_attempts/{batch_id}-{uuid.uuid4().hex}"
-    df.write.parquet(attempt)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(attempt)
     return fs.rename(spark, attempt, final)
 
 
+def commit_user_batch(df: DataFrame, table: str, batch_id: int) -> bool:
+    """Commit a per-reviewer state batch, partitioned by reviewer bucket."""
+    return commit_batch(df.withColumn(BUCKET_COLUMN, user_bucket()), table, batch_id, (BUCKET_COLUMN,))
+
+
+def touched_buckets(df: DataFrame) -> list[int]:
+    """Reviewer buckets present in a batch; at most USER_BUCKETS values."""
+    return [r[0] for r in df.select(user_bucket().alias("_b")).distinct().collect()]
+
+
 def read_changelog(spark: SparkSession, table: str, schema: T.StructType,
-                   before_batch: int | None = None) -> DataFrame:
-    """All committed rows of a changelog table, optionally only batches before one."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+                   before_batch: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+    """Committed rows of a changelog table.
+
+    ``before_batch`` keeps only earlier batches; ``buckets`` reads only those
+    reviewer buckets of a bucketed table. Both are partition columns, so
+    the filters prune folders instead of scanning them.
+    """
+    extra = [T.StructField("batch_id", T.LongType())]
+    if buckets is not None:
+        extra.append(T.StructField(BUCKET_COLUMN, T.IntegerType()))
+    full = T.StructType(list(schema.fields) + extra)
     if not fs.exists(spark, table):
         return spark.createDataFrame([], full)
     df = spark.read.schema(full).parquet(table)
     if before_batch is not None:
         df = df.where(F.col("batch_id") < before_batch)
+    if buckets is not None:
+        df = df.where(F.col(BUCKET_COLUMN).isin(buckets))
     return df
 
 
