@@ -1,0 +1 @@
+"""Column expressions: parsing, years, summary text."""

@@ -1,0 +1 @@
+"""DataFrame operators: filters, words, scores, pairs, skew-safe joins, components."""

@@ -1,0 +1 @@
+"""Jobs over a tables folder, written reports, sketches, the classifier and reference SQL."""

@@ -8,6 +8,8 @@ split (``sources.lines``) and keeps only ten-field lines.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,8 +158,6 @@ def run_staged_pair_report(spark: SparkSession, reviews: DataFrame, staging_dir:
     staged text only, writes the sorted report into an attempt folder and
     moves it to ``output_dir`` once complete. Nothing is deleted.
     """
-    import uuid
-
     attempts = [p for p in fs.list_children(spark, staging_dir)
                 if p.rsplit("/", 1)[-1].startswith("attempt-") and fs.is_complete(spark, p)]
     if attempts:

@@ -43,7 +43,7 @@ def summary_pipeline(num_features: int = 1 << 18, reg_param: float = 0.02) -> Pi
     joined = SQLTransformer(statement="SELECT *, concat(words, word_pairs) AS terms FROM __THIS__")
     tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=reg_param,
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=reg_param,
                             elasticNetParam=0.0)
     return Pipeline(stages=[tokens, pairs, joined, tf, idf, lr])
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.plans import epoch, iso
-from reviewlens.plans.tables import epoch_lines, iso_lines
+from reviewlens.plans.tables import iso_lines
 from reviewlens.session import fresh_work_dir
 from reviewlens.sources.reports import read_lines_in_order, write_sorted_text
 
@@ -126,6 +126,3 @@ def run_report(spark: SparkSession, report: str, lines: DataFrame, output_path:
     """Compute ``report`` from a line table and write it to ``output_path``."""
     compute, write = REPORT_JOBS[report]
     return write(compute(lines), output_path)
-
-
-__all__ = ["run_report", "REPORT_JOBS", "epoch_lines", "iso_lines"]

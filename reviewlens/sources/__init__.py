@@ -1,0 +1 @@
+"""Reading export lines, splitting fields, ingest, report sinks."""
