@@ -1,4 +1,4 @@
-"""Row filters of the review jobs.
+"""Row filters and projections of the review jobs.
 
 Each filter returns its input's rows unchanged (same schema, repeats kept),
 so they commute with each other and Catalyst can push them into the scan.
@@ -15,6 +15,25 @@ from reviewlens.functions.dates import seconds_in_years
 from reviewlens.functions.text import strip_control, summary_has_content
 
 
+# Columns each report reads from a review: the words report, the score
+# reports and the pair reports.
+REPORT_FIELDS = {
+    "words": ("review_time", "summary"),
+    "scores": ("product_id", "review_time", "score"),
+    "pairs": ("user_id", "product_id"),
+}
+
+
+def project_review_fields(df: DataFrame, cols: Iterable[str] | str) -> DataFrame:
+    """Select the columns a report needs, by list or by report name.
+
+    Projecting early lets Catalyst read only these columns from columnar
+    storage.
+    """
+    names = REPORT_FIELDS[cols] if isinstance(cols, str) else tuple(cols)
+    return df.select(*names)
+
+
 def filter_required_fields(df: DataFrame, cols: Iterable[str] = ("product_id", "user_id")) -> DataFrame:
     """Keep rows whose columns are all present: non-NULL and not empty.
 

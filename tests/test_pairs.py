@@ -90,3 +90,11 @@ def test_duplicated_input_keeps_distinct_counts(spark, sf0001):
     once = {tuple(r) for r in pairs.common_users_per_pair(df).collect()}
     twice = {tuple(r) for r in pairs.common_users_per_pair(df.unionByName(df)).collect()}
     assert once == twice
+
+
+def test_report_projections_read_only_their_columns(spark, sf0001):
+    from reviewlens.operators.filters import project_review_fields
+    rows = review_rows(spark, sf0001)
+    assert project_review_fields(rows, "pairs").columns == ["user_id", "product_id"]
+    plan = project_review_fields(rows, "scores")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<product_id:string,score:int,review_time:bigint>" in plan
