@@ -8,38 +8,33 @@ from pyspark.sql import functions as F
 from reviewlens.operators.components import connected_components
 from reviewlens.operators.filters import filter_required_fields
 from reviewlens.operators.pairs import common_users_per_pair
+from reviewlens.operators.skew import join_per_key
 from reviewlens.plans.tables import review_rows
 
-# Prefixes keep product and reviewer ids apart in one node space; products
-# sort first, so a component's smallest node is always a product.
-PRODUCT_NODE = "p:"
-USER_NODE = "u:"
-
 
 def co_review_components(reviews: DataFrame, min_users: int = 1) -> DataFrame:
     """(product_id, component): component is the smallest product id of its cluster.
 
     With ``min_users=1`` two products are linked exactly when they share a
-    reviewer, which is connectivity in the reviewer-product graph itself, so
-    no pairs are generated. Higher thresholds link products through the pair
-    report's rows.
+    reviewer. Each reviewer is then replaced by a star that links each of
+    their products to their smallest product: a product graph with one edge
+    per (reviewer, product), so no pairs are generated and reviewers never
+    enter the iterative part. Higher thresholds link products through the
+    pair report's rows.
     """
     kept = filter_required_fields(reviews).select("user_id", "product_id")
-    products = kept.select(F.concat(F.lit(PRODUCT_NODE), "product_id").alias("node")).distinct()
+    products = kept.select(F.col("product_id").alias("node")).distinct()
     if min_users <= 1:
-        edges = kept.distinct().select(F.concat(F.lit(PRODUCT_NODE), "product_id").alias("src"),
-                                       F.concat(F.lit(USER_NODE), "user_id").alias("dst"))
-        nodes = products.unionByName(edges.select(F.col("dst").alias("node")))
+        edges = kept.distinct()
+        per_user = edges.groupBy("user_id").agg(F.min("product_id").alias("hub"), F.count(F.lit(1)).alias("n"))
+        stars = join_per_key(edges, per_user.select("user_id", "hub"), "user_id", ["product_id"],
+                             key_counts=per_user.select("user_id", "n"))
+        links = stars.select(F.col("product_id").alias("src"), F.col("hub").alias("dst"))
     else:
-        links = common_users_per_pair(kept, min_users)
-        edges = links.select(F.concat(F.lit(PRODUCT_NODE), "product_a").alias("src"),
-                             F.concat(F.lit(PRODUCT_NODE), "product_b").alias("dst"))
-        nodes = products
-    labels = connected_components(nodes, edges)
-    n = len(PRODUCT_NODE)
-    return (labels.where(F.col("node").startswith(PRODUCT_NODE))
-                  .select(F.expr(f"substring(node, {n + 1})").alias("product_id"),
-                          F.expr(f"substring(component, {n + 1})").alias("component")))
+        pairs = common_users_per_pair(kept, min_users)
+        links = pairs.select(F.col("product_a").alias("src"), F.col("product_b").alias("dst"))
+    labels = connected_components(products, links)
+    return labels.select(F.col("node").alias("product_id"), F.col("component"))
 
 
 def product_co_review_components(spark: SparkSession, tables_dir: str) -> DataFrame:
