@@ -33,3 +33,22 @@ def test_utc_years_match_python(spark, odd):
     times = {r.line_id: r.t for r in fields.select("line_id", parse_int32("time").alias("t")).collect()}
     want = {k: (None if t is None else datetime.fromtimestamp(t, ZoneInfo("UTC")).year) for k, t in times.items()}
     assert got == want
+
+
+def test_multi_file_report_reads_back_in_order(spark, sf001, scratch_dir):
+    import glob
+
+    from reviewlens.plans.report_lines import write_pair_report
+    from reviewlens.sources.reports import read_lines_in_order
+
+    report = epoch.product_pair_common_users(spark, sf001)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_pair_report(report, f"{scratch_dir}/pairs")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(glob.glob(f"{scratch_dir}/pairs/part-*")) > 1
+    lines = read_lines_in_order(spark, f"{scratch_dir}/pairs").orderBy("line_no").collect()
+    assert [r.line_no for r in lines] == list(range(1, len(lines) + 1))
+    expected = sorted((r.product_a, r.product_b, r.common_users) for r in report.collect())
+    assert [r.line for r in lines] == [f"{a} {b}\t{n}" for a, b, n in expected]
