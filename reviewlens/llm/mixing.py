@@ -47,7 +47,7 @@ def water_fill(sources: DataFrame, max_epochs: float = MAX_EPOCHS, total: float
               .withColumn("_level", (goal - F.coalesce(F.sum("_cap").over(before), F.lit(0.0)))
                           / (F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0)))))
     # The first source that the level does not fill to its cap sets the level for all later ones.
-    level = F.min(F.when(F.col("_level") < F.col("_ratio"), F.struct("_ratio", "_level"))).over(everything)["_level"]
+    level = F.min(F.when(F.col("_level") < F.col("_ratio"), F.struct("_rank", "_level"))).over(everything)["_level"]
     return (levels.withColumn("_final", level)
             .withColumn("target", F.when(F.col("_final").isNull(), F.col("_cap"))
                         .otherwise(F.least(F.col("_cap"), F.col("_final") * F.col("weight"))).cast("double"))
