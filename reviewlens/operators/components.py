@@ -40,15 +40,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
 
     while True:
-        # Labels shared by many nodes are hot keys of the pointer-jumping join;
-        # they are read off the previous round's labels, which are already stored.
-        label_sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-        hot_labels = hot_keys(label_sizes, "label", "n").checkpoint()
         neighbour_labels = salted_join(
             links, labels.select(F.col("node").alias("src"), F.col("label").alias("src_label")),
             "src", ["dst"], hot_sources)
         offered = neighbour_labels.select(F.col("dst").alias("node"), F.col("src_label").alias("label"))
-        spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        # Labels shared by many nodes are hot keys of the pointer-jumping join.
+        hot_labels = hot_keys(spread.groupBy("label").agg(F.count(F.lit(1)).alias("n")), "label", "n").checkpoint()
         jumped = salted_join(
             spread, spread.select(F.col("node").alias("label"), F.col("label").alias("label_of_label")),
             "label", ["node"], hot_labels)

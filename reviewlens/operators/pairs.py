@@ -12,9 +12,8 @@ the data. Pairs are therefore generated by a blocked self-join:
   (reviewer, 0, 0), which is the plain self-join.
 
 No reviewer's products are ever collected into one row or one task; a heavy
-reviewer's d^2/2 pairs are spread over (d / block_size)^2 join keys. Only
-reviewers above ``block_size`` are looked up, from a broadcast table that is
-capped in size (see ``operators.skew``).
+reviewer's d^2/2 pairs are spread over (d / block_size)^2 join keys. Every
+reviewer above ``block_size`` is split, however many there are.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.operators.skew import DEFAULT_MAX_HOT_KEYS, hot_keys, join_per_key
+from reviewlens.operators.skew import hot_keys, join_per_key
 
 # Distinct products per reviewer above which the reviewer's pairs are split
 # into several join keys.
@@ -35,15 +34,14 @@ def distinct_edges(df: DataFrame, user: str = "user_id", product: str = "product
 
 
 def self_pairs(edges: DataFrame, user: str = "user_id", product: str = "product_id",
-               carry: tuple[str, ...] = (), block_size: int = DEFAULT_BLOCK_SIZE,
-               max_blocked_users: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+               carry: tuple[str, ...] = (), block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Every (user, product_a, product_b) with product_a < product_b from distinct edges.
 
     ``edges`` must hold each (user, product) once. Columns in ``carry`` come
     out as ``<name>_a`` and ``<name>_b``.
     """
     degree = edges.groupBy(user).agg(F.count(F.lit(1)).alias("_d"))
-    blocked = F.broadcast(hot_keys(degree, user, "_d", block_size, max_blocked_users))
+    blocked = hot_keys(degree, user, "_d", block_size)
     e = (edges.join(blocked, user, "left")
               .withColumn("_nb", F.coalesce(F.ceil(F.col("_d") / F.lit(block_size)), F.lit(1)).cast("int"))
               .withColumn("_blk", F.pmod(F.xxhash64(F.col(product)), F.col("_nb").cast("bigint")).cast("int")))
@@ -117,28 +115,21 @@ def first_pair_per_user(df: DataFrame, order: str = "review_id", user: str = "us
                         product: str = "product_id") -> DataFrame:
     """Each reviewer's first pair in (order, product) order, NULL order values last.
 
-    product_a is the first product, in that order, that is not the reviewer's
-    greatest; product_b is the first product after it in that order that is
-    greater than product_a. Computed from each distinct product's first
-    position with two per-reviewer aggregates, each joined back skew-safely.
+    With p the reviewer's first product, the pair is p and the first product
+    greater than p. Where p is the greatest, it is the first other product and p.
+    A reviewer's products are joined once with p, skew-safely.
     """
-    first_seen = (df.groupBy(user, product)
-                    .agg(F.min(F.struct(F.col(order).isNull().alias("null_last"), F.col(order).alias("o")))
-                         .alias("f")))
-    per_user = first_seen.groupBy(user).agg(F.max(product).alias("_max"),
-                                            F.count(F.lit(1)).alias("n"))
-    counts = per_user.select(user, "n")
-    salt = [F.col(product)]
-
-    with_max = join_per_key(first_seen, per_user.select(user, "_max"), user, salt, counts)
-    first_a = (with_max.where(F.col(product) < F.col("_max"))
-                       .groupBy(user)
-                       .agg(F.min(F.struct("f", product))[product].alias("product_a")))
-    with_a = join_per_key(first_seen, first_a, user, salt, counts)
-    first_b = (with_a.where(F.col(product) > F.col("product_a"))
-                     .groupBy(user, "product_a")
-                     .agg(F.min(F.struct("f", product))[product].alias("product_b")))
-    return first_b.select(user, "product_a", "product_b")
+    first_seen = df.groupBy(user, product).agg(F.min(order).alias("_o"))
+    position = F.struct(F.col("_o").isNull().alias("null_last"), "_o", product)
+    per_user = first_seen.groupBy(user).agg(F.min(position)[product].alias("_first"), F.count(F.lit(1)).alias("n"))
+    others = (join_per_key(first_seen, per_user.where("n > 1").select(user, "_first"), user, [F.col(product)],
+                           per_user.select(user, "n"))
+              .where(F.col(product) != F.col("_first")))
+    found = others.groupBy(user, "_first").agg(
+        F.min(F.when(F.col(product) > F.col("_first"), position))[product].alias("_greater"),
+        F.min(position)[product].alias("_other"))
+    return found.select(user, F.when(F.col("_greater").isNull(), F.col("_other")).otherwise(F.col("_first")).alias("product_a"),
+                        F.coalesce("_greater", "_first").alias("product_b"))
 
 
 def first_pair_user_counts(df: DataFrame, order: str = "review_id", user: str = "user_id",

@@ -7,10 +7,9 @@ rows. Here the heaviest keys are found from an aggregate (computed with
 map-side partial aggregation, so it is skew-free), their rows are spread over
 several salt buckets, and only the per-key side is replicated for them.
 
-The hot-key table is capped at ``max_hot_keys`` rows by construction, which
-is what makes broadcasting it safe at any data size. Keys past the cap still
-join correctly through the ordinary path, where adaptive skew-join handling
-can split them further.
+Every key above the threshold is split, however many there are. The hot-key
+table is joined without a hint, so adaptive execution broadcasts it only when
+its measured size is small.
 """
 
 from __future__ import annotations
@@ -20,21 +19,15 @@ from pyspark.sql import functions as F
 
 # Rows per key above which a key is treated as hot.
 DEFAULT_HOT_THRESHOLD = 100_000
-# Upper bound on the number of hot keys, and so on the broadcast table's size.
-DEFAULT_MAX_HOT_KEYS = 10_000
 # Salt buckets a hot key's rows are spread over.
 DEFAULT_SALTS = 64
 
 
 def hot_keys(key_counts: DataFrame, key: str | list[str], count_col: str,
-             threshold: int = DEFAULT_HOT_THRESHOLD,
-             max_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """The heaviest keys above ``threshold``, at most ``max_keys`` of them."""
+             threshold: int = DEFAULT_HOT_THRESHOLD) -> DataFrame:
+    """All keys with more than ``threshold`` rows."""
     keys = [key] if isinstance(key, str) else list(key)
-    return (key_counts.where(F.col(count_col) > threshold)
-                      .orderBy(F.desc(count_col), *keys)
-                      .limit(max_keys)
-                      .select(*keys, count_col))
+    return key_counts.where(F.col(count_col) > threshold).select(*keys, count_col)
 
 
 def salted_join(rows: DataFrame, per_key: DataFrame, key: str, salt_by: list[Column | str],
@@ -45,7 +38,7 @@ def salted_join(rows: DataFrame, per_key: DataFrame, key: str, salt_by: list[Col
     all other rows get salt 0. ``per_key`` rows of hot keys are replicated
     once per salt. The join is then an equi-join on (key, salt).
     """
-    flag = F.broadcast(hot.select(key).withColumn("_hot", F.lit(True)))
+    flag = hot.select(key).withColumn("_hot", F.lit(True))
     salt_cols = [F.col(c) if isinstance(c, str) else c for c in salt_by]
     salted_rows = (rows.join(flag, key, "left")
                        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*salt_cols), F.lit(salts)))
@@ -61,8 +54,7 @@ def salted_join(rows: DataFrame, per_key: DataFrame, key: str, salt_by: list[Col
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, salt_by: list[Column | str],
                  key_counts: DataFrame | None = None, count_col: str = "n",
-                 threshold: int = DEFAULT_HOT_THRESHOLD, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-                 salts: int = DEFAULT_SALTS, how: str = "inner") -> DataFrame:
+                 threshold: int = DEFAULT_HOT_THRESHOLD, salts: int = DEFAULT_SALTS, how: str = "inner") -> DataFrame:
     """``rows`` joined with per-key values, hot keys salted.
 
     ``key_counts`` holds the row count of each key in ``count_col``; when it
@@ -70,5 +62,5 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, salt_by: list[Co
     """
     if key_counts is None:
         key_counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
-    hot = hot_keys(key_counts, key, count_col, threshold, max_hot_keys)
+    hot = hot_keys(key_counts, key, count_col, threshold)
     return salted_join(rows, per_key, key, salt_by, hot, salts, how)

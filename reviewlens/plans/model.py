@@ -23,11 +23,11 @@ HOLDOUT_MODULUS = 5
 
 
 def labelled_reviews(rows: DataFrame) -> DataFrame:
-    """One row per review id with a summary, a 1-5 score and a single score across repeats."""
-    usable = rows.where(F.col("summary").isNotNull() & F.col("score").between(1, 5))
-    per_id = usable.groupBy("review_id").agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"),
-                                             F.min("summary").alias("summary"))
-    return (per_id.where(F.col("_lo") == F.col("_hi"))
+    """One row per review id with a summary and a 1-5 score; ids with two different scores are left out."""
+    per_id = rows.groupBy("review_id").agg(
+        F.min("score").alias("_lo"), F.max("score").alias("_hi"),
+        F.min(F.when(F.col("score").isNotNull(), F.col("summary"))).alias("summary"))
+    return (per_id.where((F.col("_lo") == F.col("_hi")) & F.col("_lo").between(1, 5) & F.col("summary").isNotNull())
                   .select("review_id", "summary", (F.col("_lo") >= 4).cast("double").alias("label")))
 
 

@@ -2,7 +2,7 @@
 
 * Per-pair reviewer counts use theta sketches: exact below 2^lg_k distinct
   reviewers (where most pairs are) and a bounded-size sample above, so the
-  count needs no (pair, reviewer) shuffle and no edge deduplication.
+  count needs no (pair, reviewer) shuffle.
 * Frequent words use Spark's ``approx_top_k`` (a mergeable frequent-items
   sketch) per year, merged map-side like any partial aggregate.
 * The number of distinct pairs is estimated with a HyperLogLog sketch over
@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.filters import filter_required_fields
-from reviewlens.operators.pairs import self_pairs
+from reviewlens.operators.pairs import distinct_edges, self_pairs
 from reviewlens.plans.epoch import dated_summaries, epoch_reviews
 from reviewlens.operators.words import words_by_year
 
 
 def estimated_common_users(reviews: DataFrame, lg_k: int = 12) -> DataFrame:
     """Per pair, a theta-sketch estimate of the distinct reviewers it shares (at least 1)."""
-    kept = filter_required_fields(reviews).select("user_id", "product_id")
+    kept = distinct_edges(filter_required_fields(reviews))
     pairs = self_pairs(kept)
     est = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", lg_k))
     return (pairs.groupBy("product_a", "product_b")
@@ -51,7 +51,7 @@ def estimated_pair_volume(reviews: DataFrame, lg_k: int = 14) -> DataFrame:
     the default) are built per task and merged; NULLs are skipped, so one
     aggregate over the tagged union counts both.
     """
-    kept = filter_required_fields(reviews).select("user_id", "product_id")
+    kept = distinct_edges(filter_required_fields(reviews))
     pair_hashes = self_pairs(kept).select(F.xxhash64("product_a", "product_b").alias("_pair"),
                                           F.lit(None).cast("string").alias("_user"))
     users = kept.select(F.lit(None).cast("bigint").alias("_pair"), F.col("user_id").alias("_user"))

@@ -16,6 +16,18 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, p
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path without its scheme and authority, as file listings spell it."""
+    fs, p = _fs_and_path(spark, path)
+    return str(fs.makeQualified(p).toUri().getPath())
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, sorted."""
+    fs, p = _fs_and_path(spark, pattern)
+    return sorted(str(s.getPath()) for s in fs.globStatus(p) or [])
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))

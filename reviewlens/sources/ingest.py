@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.numbers import parse_int32, parse_int64
-from reviewlens.sources.lines import FIELD_COUNT, read_line_table, split_fields, well_formed
+from reviewlens.sources.lines import FIELD_COUNT, read_lines, split_fields, well_formed
 
 EPOCH = "epoch"
 ISO = "iso"
@@ -71,13 +71,13 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest(spark: SparkSession, input_path: str, output_path: str, dialect: str = EPOCH,
-           mode: str = "errorifexists") -> dict[str, str]:
-    """Ingest job: line table in, ``reviews`` and ``quarantine`` Parquet tables out.
+           mode: str = "errorifexists", text: bool = False) -> dict[str, str]:
+    """Ingest job: line table in (raw text exports with ``text``), ``reviews`` and ``quarantine`` Parquet tables out.
 
     Returns the two output locations. The default mode refuses to overwrite
     an existing output.
     """
-    lines = read_line_table(spark, input_path)
+    lines = read_lines(spark, input_path, text)
     out = {"reviews": f"{output_path}/reviews", "quarantine": f"{output_path}/quarantine"}
     parse_lines(lines, dialect).write.mode(mode).parquet(out["reviews"])
     quarantine_lines(lines).write.mode(mode).parquet(out["quarantine"])

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlens.sources import fs
+
 # Names of the ten positional fields of an export line, in order.
 FIELD_NAMES = (
     "id",
@@ -40,16 +42,24 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw export files as a line table.
+    """Read a raw export file, or a folder of them with its subfolders, as a line table.
 
-    ``file_name`` is the file each line came from. ``line_id`` is unique but
-    not dense: it comes from ``monotonically_increasing_id`` and so is stable
-    only while the file listing and split layout stay the same.
+    Only a line feed ends a line. ``file_name`` is the file's path below the
+    folder, or its name for a single file. ``line_id`` is unique and increases
+    along each file, but is not dense, and changes with the split layout.
     """
-    return (spark.read.text(path)
-            .select(F.monotonically_increasing_id().alias("line_id"),
-                    F.input_file_name().alias("file_name"),
-                    F.col("value")))
+    top = fs.qualified(spark, path)
+    location = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    without_host = F.regexp_replace(location, "^[a-z0-9]+:(//[^/]*)?", "")
+    name = (F.col("_metadata.file_name") if fs.is_file(spark, path)
+            else F.substring(without_host, F.lit(len(top) + 2), F.length(without_host)))
+    return (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+            .select(F.monotonically_increasing_id().alias("line_id"), name.alias("file_name"), F.col("value")))
+
+
+def read_lines(spark: SparkSession, path: str, text: bool = False) -> DataFrame:
+    """Lines of a stored line table, or of raw text exports with ``text``."""
+    return read_text_lines(spark, path) if text else read_line_table(spark, path)
 
 
 def field_array(value: Column | str = "value") -> Column:

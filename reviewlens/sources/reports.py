@@ -2,8 +2,8 @@
 
 Reports are sorted text lines. The multi-file form writes one part file per
 range partition of a global sort, so reading the files in name order gives
-the lines in report order; the single-file form funnels the sorted rows into
-one writer. Both refuse to write into an existing folder.
+the lines in report order; the single-file form sorts inside its one
+partition. Both refuse to write into an existing folder.
 """
 
 from __future__ import annotations
@@ -16,13 +16,11 @@ def write_sorted_text(df: DataFrame, path: str, line: Column, order: list[Column
                       single_file: bool = False) -> str:
     """Sort ``df`` by ``order`` and write ``line`` as text, failing if ``path`` exists.
 
-    ``single_file`` coalesces the sorted partitions into one writer, which
-    keeps their order; use it only where one file is the requirement.
+    ``single_file`` moves all rows to one writer, which sorts them; use it only
+    where one file is the requirement.
     """
-    lines = df.orderBy(*order).select(line.alias("value"))
-    if single_file:
-        lines = lines.coalesce(1)
-    lines.write.mode("errorifexists").option("lineSep", "\n").text(path)
+    ordered = df.repartition(1).sortWithinPartitions(*order) if single_file else df.orderBy(*order)
+    ordered.select(line.alias("value")).write.mode("errorifexists").option("lineSep", "\n").text(path)
     return path
 
 
