@@ -8,6 +8,7 @@ split (``sources.lines``) and keeps only ten-field lines.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -148,36 +149,60 @@ def stage_pair_users(spark: SparkSession, tables_dir: str, staging_dir: str | No
     return stage_pair_users_to(epoch_reviews(spark, tables_dir), staging_dir)
 
 
+def input_fingerprint(reviews: DataFrame) -> str:
+    """A short name for the pairs that these reviews give; equal for equal (product, reviewer) rows in any order."""
+    row = F.xxhash64("product_id", "user_id")
+    n, total = reviews.agg(F.count(F.lit(1)), F.coalesce(F.sum(row.cast("decimal(38,0)")), F.lit(0))).first()
+    return f"{n}-{int(total) % (1 << 64):016x}"
+
+
+def read_pair_report(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of a written pair report ('a b<TAB>common users' lines)."""
+    raw = spark.read.option("lineSep", "\n").text(path)
+    pair = F.substring_index("value", "\t", 1)
+    return raw.select(F.substring_index(pair, " ", 1).alias("product_a"), F.substring_index(pair, " ", -1).alias("product_b"),
+                      F.substring_index("value", "\t", -1).cast("bigint").alias("common_users"))
+
+
 def run_staged_pair_report(spark: SparkSession, reviews: DataFrame, staging_dir: str, output_dir: str,
                            min_users: int = 1) -> DataFrame:
     """The pair report as two chained jobs that can be rerun after any stop.
 
-    Stage one writes the pair-user bag into a new attempt folder under
-    ``staging_dir``; a finished attempt is reused on rerun and unfinished
-    ones are ignored. Stage two counts distinct users per pair from the
-    staged text only, writes the sorted report into an attempt folder and
-    moves it to ``output_dir`` once complete. Nothing is deleted.
+    Stage one writes the pair-user bag into an attempt folder under
+    ``staging_dir``, named for its input; a rerun on the same input uses a
+    finished attempt, and unfinished ones are ignored. Stage two counts distinct
+    users per pair from the staged text only and moves the sorted report to
+    ``output_dir``. Returns the written report. Raises FileExistsError when
+    ``output_dir`` holds anything but the report of this input. Nothing is deleted.
     """
-    attempts = [p for p in fs.list_children(spark, staging_dir)
-                if p.rsplit("/", 1)[-1].startswith("attempt-") and fs.is_complete(spark, p)]
-    if attempts:
-        staged = attempts[0]
+    kept = stageable_reviews(reviews)
+    name = input_fingerprint(kept)
+    root = staging_dir.rstrip("/")
+    target = hashlib.sha256(output_dir.rstrip("/").encode()).hexdigest()[:16]
+    delivered = f"{root}/delivered-{name}-{min_users}-{target}"
+    if fs.exists(spark, output_dir):
+        if fs.is_complete(spark, output_dir) and fs.exists(spark, delivered):
+            return read_pair_report(spark, output_dir)
+        raise FileExistsError(f"{output_dir} exists and is not the report of this input")
+
+    finished = fs.matching(spark, f"{root}/attempt-{name}-*/_SUCCESS")
+    if finished:
+        staged = finished[0].rsplit("/", 1)[0]
     else:
-        staged = f"{staging_dir.rstrip('/')}/attempt-{uuid.uuid4().hex}"
-        write_pair_users(user_product_pairs(stageable_reviews(reviews)), staged)
+        staged = f"{root}/attempt-{name}-{uuid.uuid4().hex}"
+        write_pair_users(user_product_pairs(kept), staged)
 
     counts = (read_pair_users(spark, staged)
               .groupBy("product_a", "product_b")
-              .agg(F.count_distinct("user_id").alias("common_users")))
-    if min_users > 1:
-        counts = counts.where(F.col("common_users") >= min_users)
-
-    if not fs.is_complete(spark, output_dir):
-        report_attempt = f"{staging_dir.rstrip('/')}/report-{uuid.uuid4().hex}"
-        line = F.format_string("%s %s\t%d", "product_a", "product_b", "common_users")
-        write_sorted_text(counts, report_attempt, line, ["product_a", "product_b"])
-        fs.rename(spark, report_attempt, output_dir)
-    return counts
+              .agg(F.count_distinct("user_id").alias("common_users"))
+              .where(F.col("common_users") >= min_users))
+    report_attempt = f"{root}/report-{uuid.uuid4().hex}"
+    line = F.format_string("%s %s\t%d", "product_a", "product_b", "common_users")
+    write_sorted_text(counts, report_attempt, line, ["product_a", "product_b"])
+    spark.createDataFrame([(output_dir,)], "value string").write.mode("append").text(delivered)
+    if not fs.rename(spark, report_attempt, output_dir):
+        raise FileExistsError(f"{output_dir} appeared while the report was written; it is in {report_attempt}")
+    return read_pair_report(spark, output_dir)
 
 
 def product_pair_common_users_staged(spark: SparkSession, tables_dir: str) -> DataFrame:

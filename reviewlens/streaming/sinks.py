@@ -1,12 +1,12 @@
 """Exactly-once changelog tables for streaming jobs.
 
-A changelog table is a Parquet table partitioned by ``batch_id``. Each
-micro-batch is written into a fresh attempt folder under ``_attempts`` (which
-readers ignore, like any path starting with an underscore) and then renamed
-to ``batch_id=N``. A replayed batch after a restart finds its partition
-already committed and leaves it alone; its content is identical anyway, as
-Structured Streaming replays a batch with the same offsets and state. Nothing
-is ever deleted.
+A changelog table is a Parquet table partitioned by ``batch_id`` and
+``attempt``. Each micro-batch is written into an attempt folder of its own, and
+counts once Spark has put its success marker there. Readers take the first
+finished attempt of every batch and ignore all others. A batch replayed after a
+restart is skipped when it has a finished attempt; its content is the same
+anyway, as Structured Streaming replays a batch with the same offsets and state.
+Nothing is moved or deleted, so this holds on object stores too.
 """
 
 from __future__ import annotations
@@ -20,8 +20,13 @@ from pyspark.sql import types as T
 from reviewlens.sources import fs
 
 
-def batch_path(table: str, batch_id: int) -> str:
-    return f"{table.rstrip('/')}/batch_id={batch_id}"
+def finished_attempts(spark: SparkSession, table: str) -> dict[int, str]:
+    """The first finished attempt folder of every batch."""
+    found: dict[int, str] = {}
+    for marker in fs.matching(spark, f"{table.rstrip('/')}/batch_id=*/attempt=*/_SUCCESS"):
+        folder = marker.rsplit("/", 1)[0]
+        found.setdefault(int(folder.rsplit("/", 2)[1].removeprefix("batch_id=")), folder)
+    return found
 
 
 # Hash buckets of reviewer ids used to partition per-reviewer state tables,
@@ -35,15 +40,13 @@ def user_bucket(user: str = "user_id", buckets: int = USER_BUCKETS):
 
 
 def commit_batch(df: DataFrame, table: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> bool:
-    """Write ``df`` as micro-batch ``batch_id`` of ``table`` unless already committed."""
-    spark = df.sparkSession
-    final = batch_path(table, batch_id)
-    if fs.is_complete(spark, final):
+    """Write ``df`` as micro-batch ``batch_id`` of ``table`` unless that is already there."""
+    batch = f"{table.rstrip('/')}/batch_id={batch_id}"
+    if fs.matching(df.sparkSession, f"{batch}/attempt=*/_SUCCESS"):
         return False
-    attempt = f"{table.rstrip('/')}/_attempts/{batch_id}-{uuid.uuid4().hex}"
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-    writer.parquet(attempt)
-    return fs.rename(spark, attempt, final)
+    writer.parquet(f"{batch}/attempt={uuid.uuid4().hex}")
+    return True
 
 
 def commit_user_batch(df: DataFrame, table: str, batch_id: int) -> bool:
@@ -61,21 +64,19 @@ def read_changelog(spark: SparkSession, table: str, schema: T.StructType,
     """Committed rows of a changelog table.
 
     ``before_batch`` keeps only earlier batches; ``buckets`` reads only those
-    reviewer buckets of a bucketed table. Both are partition columns, so
-    the filters prune folders instead of scanning them.
+    reviewer buckets of a bucketed table. Both prune folders instead of
+    scanning them.
     """
     extra = [T.StructField("batch_id", T.LongType())]
     if buckets is not None:
         extra.append(T.StructField(BUCKET_COLUMN, T.IntegerType()))
     full = T.StructType(list(schema.fields) + extra)
-    if not fs.exists(spark, table):
+    folders = [path for batch, path in finished_attempts(spark, table).items()
+               if before_batch is None or batch < before_batch]
+    if not folders:
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(table)
-    if before_batch is not None:
-        df = df.where(F.col("batch_id") < before_batch)
-    if buckets is not None:
-        df = df.where(F.col(BUCKET_COLUMN).isin(buckets))
-    return df
+    df = spark.read.schema(full).option("basePath", table).parquet(*folders).drop("attempt")
+    return df if buckets is None else df.where(F.col(BUCKET_COLUMN).isin(buckets))
 
 
 def latest_per_key(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

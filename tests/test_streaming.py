@@ -8,6 +8,7 @@ from reviewlens.plans import epoch, iso
 from reviewlens.plans.tables import epoch_lines, iso_lines
 from reviewlens.sources.ingest import EPOCH, parse_lines, quarantine_lines
 from reviewlens.streaming import jobs
+from reviewlens.streaming.sinks import commit_batch, read_changelog
 
 
 def rows(df):
@@ -102,3 +103,16 @@ def test_late_line_moves_a_first_pair(spark, scratch_dir):
             assert rows(jobs.read_first_pair_counts(spark, out)) == [("P2", "P3", 1)]
     assert rows(jobs.read_first_pair_counts(spark, out)) == [("P1", "P2", 1)]
     assert os.path.isdir(f"{out}/first_pairs")
+
+
+def test_unfinished_batches_are_written_again(spark, scratch_dir):
+    schema = spark.range(0).schema
+    table = f"{scratch_dir}/changes"
+    spark.range(5).write.parquet(f"{table}/batch_id=0/attempt=stopped")
+    os.remove(f"{table}/batch_id=0/attempt=stopped/_SUCCESS")
+    assert read_changelog(spark, table, schema).count() == 0
+    assert commit_batch(spark.range(3), table, 0)
+    assert not commit_batch(spark.range(9), table, 0)
+    assert commit_batch(spark.range(1), table, 1)
+    assert sorted(tuple(r) for r in read_changelog(spark, table, schema).collect()) == [(0, 0), (0, 1), (1, 0), (2, 0)]
+    assert read_changelog(spark, table, schema, before_batch=1).count() == 3
