@@ -7,7 +7,7 @@ runs jobs from this table.
 
 from __future__ import annotations
 
-from reviewlens.plans import components, epoch, iso, model, report_lines, rows, sketches
+from reviewlens.plans import components, current, epoch, insights, iso, model, report_lines, rows, sketches
 from reviewlens.streaming import jobs as streaming
 
 JOBS = {
@@ -61,6 +61,13 @@ JOBS = {
     "leading_words_report_lines": report_lines.leading_words_report_lines,
     "score_history_report_lines": report_lines.score_history_report_lines,
     "first_pair_report_lines": report_lines.first_pair_report_lines,
+    # Further questions to the reviews.
+    "helpfulness_share_by_product": insights.helpfulness_share_by_product,
+    "reviewer_activity_by_year": insights.reviewer_activity_by_year,
+    "summary_words_by_score": insights.summary_words_by_score,
+    "similar_products": insights.similar_products,
+    "late_arrival_lines": insights.late_arrival_lines,
+    "current_reviews": current.current_reviews,
     # Graph, model and sketches.
     "product_co_review_components": components.product_co_review_components,
     "summary_positive_model": model.summary_positive_model,
