@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.storage import stored
 
+ARROW_TYPES = {"long": pa.int64(), "double": pa.float64(), "binary": pa.binary()}
+
 
 def deal_to_tasks(members: DataFrame, group: str, member: str, block_rows: int) -> DataFrame:
     """``members`` with the columns ``task, block, home``; groups of one are left out.
@@ -38,15 +40,20 @@ def deal_to_tasks(members: DataFrame, group: str, member: str, block_rows: int)
 
 
 def by_task(rows: DataFrame, work: Callable[[pa.Table], Sequence], names: tuple[str, ...]) -> DataFrame:
-    """Run ``work`` on the rows of each ``task``; it returns columns of longs named ``names``, or nothing.
+    """Run ``work`` on the rows of each ``task``; it returns columns named ``names``, or nothing.
+
+    Columns are longs unless a type follows the name, as in ``"score double"``.
 
     Tasks are streamed from sorted partitions, so many small ones cost little.
     """
+    columns = [(name if " " in name else f"{name} long").split() for name in names]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def finish(parts):
             found = work(pa.Table.from_batches(parts))
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], list(names))
+                yield pa.RecordBatch.from_arrays([pa.array(c, ARROW_TYPES[kind]) for c, (_, kind) in zip(found, columns)],
+                                                 [name for name, _ in columns])
 
         waiting: list[pa.RecordBatch] = []
         current = None
@@ -65,7 +72,7 @@ def by_task(rows: DataFrame, work: Callable[[pa.Table], Sequence], names: tuple[
             yield from finish(waiting)
 
     return (rows.repartition("task").sortWithinPartitions("task")
-            .mapInArrow(run, ", ".join(f"{n} long" for n in names)))
+            .mapInArrow(run, ", ".join(map(" ".join, columns))))
 
 
 def link_members(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:

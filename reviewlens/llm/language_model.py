@@ -1,258 +1,190 @@
 """Scoring texts with a smoothed n-gram model run as a backoff automaton.
 
-Word probabilities come from counts over the whole training part of the corpus.
-Word pairs and triples that are frequent enough become states: each has arcs for
-the words that follow it, and a failure arc to the next shorter history. One
-left-to-right walk over a text carries the state and adds up log-probabilities.
-
-Words never travel as text. They are 64-bit hashes, and only two kinds of table
-leave the cluster for the driver and back, both bounded by a minimum share of
-all training words: frequent words and n-grams. All other words of a text meet
-their counts in a distributed join.
+Every word sequence of the training texts, up to ORDER words long, is part of
+the model, so it grows with the corpus. A known history is a state. It has an arc
+for each word that followed it, and a failure arc to the next shorter history.
+One left-to-right walk over a text carries the state and adds up log-probabilities.
+
+The automaton is never in one place. Texts are handled in blocks, and a block only
+needs the counts of n-grams that it holds itself:
+
+1. Each block counts its n-grams, and deals them to buckets by hash.
+2. A bucket adds up the counts of all blocks, and returns the sums of those
+   n-grams that several blocks share. All others a block knows already.
+3. Each block builds the states and arcs that its texts can reach, and walks them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.hashing import SPACED, seeded, split_words, text_chunks
+from reviewlens.llm.groups import by_task
+from reviewlens.llm.hashing import SPACED, seeded, split_words, text_chunks, word_windows
 from reviewlens.llm.storage import stored
 
-# Words with at least this share of all training words are sent to every task: 5 million words at most.
-WORD_SHARE = 2e-7
-# Words that can be part of n-grams: 10,000 at most.
-HISTORY_SHARE = 1e-4
-# N-grams that become states or arcs: a million of each order at most.
-NGRAM_SHARE = 1e-6
+ORDER = 3
 SMOOTHING = 0.1
-DISCOUNT = 0.75
+# How many observations the next shorter history is worth.
+PRIOR = 5.0
 FOLDS = 10
 END = seeded(1, 404)
-# Words that a counting task gathers before it reduces them to distinct ones.
-GATHER = 4_000_000
+# Text of one block, and text whose n-grams share a bucket.
+BLOCK_BYTES = 8 << 20
+BUCKET_BYTES = 8 << 20
 
+BLOCK_SCHEMA = pa.schema([("task", pa.int64()), ("doc_id", pa.int64()), ("training", pa.bool_()), ("text", pa.string()),
+                          ("bucket", pa.int64()), ("grams", pa.binary()), ("counts", pa.binary())])
 
-@dataclass
-class Vocabulary:
-    """Frequent words (sorted hashes), their counts and numbers, and the training totals.
 
-    Numbers run from 1 over words that can be part of n-grams; others have 0.
-    """
+def held_out(doc_id: Column, folds: int = FOLDS) -> Column:
+    """Whether a document is kept out of training."""
+    return F.crc32(doc_id.cast("string")) % folds == 0
 
-    hashes: np.ndarray
-    counts: np.ndarray
-    numbers: np.ndarray
-    total: int
-    distinct: int
 
-    @property
-    def mass(self) -> float:
-        return self.total + SMOOTHING * (self.distinct + 1)
+class Block:
+    """N-grams of several texts: for each order, the key of the n-gram that ends at each token.
 
-    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Position of each word in the vocabulary, and whether it is there."""
-        at = np.minimum(np.searchsorted(self.hashes, words), max(len(self.hashes) - 1, 0))
-        return at, self.hashes[at] == words if len(self.hashes) else np.zeros(len(words), bool)
+    Tokens are the words of each text, then its end. A key is 0 where the text has
+    too few tokens before; otherwise its lowest two bits hold the order.
+    """
 
+    def __init__(self) -> None:
+        self.size = 0
+        self._keys: list[np.ndarray] = []
+        self._training: list[np.ndarray] = []
+        self._lengths: list[np.ndarray] = []
 
-def _token_chunks(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, token hashes, first token of each text): the words of each text, then its end."""
-    for row, texts in text_chunks(batch):
+    def add(self, texts: list[bytes], training: np.ndarray) -> None:
         words = split_words(texts, SPACED)
         tokens = np.insert(words.hashes, words.first[1:], END[0])
-        yield row, tokens, words.first + np.arange(len(words.first))
-
-
-def _reduced(values: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values with their counts summed."""
-    value, count = np.concatenate(values), np.concatenate(counts)
-    distinct, where = np.unique(value, return_inverse=True)
-    return distinct, np.bincount(where, count, len(distinct)).astype(np.int64)
-
-
-def _counted(parts: Iterator[np.ndarray], name: str) -> Iterator[pa.RecordBatch]:
-    """Counts of all values of a task, reduced before they are shuffled."""
-    values, counts, size = [], [], 0
-
-    def flush():
-        value, count = _reduced(values, counts)
-        return pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(count)], [name, "n"])
-
-    for part in parts:
-        value, count = np.unique(part, return_counts=True)
-        values.append(value)
-        counts.append(count)
-        size += len(value)
-        if size > GATHER:
-            yield flush()
-            values, counts, size = [], [], 0
-    if values:
-        yield flush()
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _counted((tokens for batch in batches for _, tokens, _ in _token_chunks(batch)), "word")
-
-
-def count_words(training: DataFrame) -> DataFrame:
-    """(word, n) over all texts; ``word`` is the hash of a word or of the end of a text."""
-    return (training.select("text").mapInArrow(_count_words, "word long, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")))
-
-
-def frequent_words(counts: DataFrame) -> Vocabulary:
-    """The words above WORD_SHARE, of which there are at most 1 / WORD_SHARE."""
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    table = counts.where(F.col("n") >= F.lit(total * WORD_SHARE)).toArrow()
-    hashes = table["word"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    count = table["n"].to_numpy()[order]
-    often = count >= total * HISTORY_SHARE
-    return Vocabulary(hashes[order], count, np.where(often, np.cumsum(often), 0), total, distinct)
-
-
-def count_ngrams(training: DataFrame, vocabulary: Vocabulary, order: int) -> dict[tuple[int, ...], int]:
-    """Counts of the n-grams above NGRAM_SHARE, by word numbers."""
-    shared = training.sparkSession.sparkContext.broadcast(vocabulary)
-    base = int(vocabulary.numbers.max(initial=0)) + 1
-
-    def ngrams(batches):
-        words = shared.value
+        lengths = np.diff(words.first) + 1
+        place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        keys = np.zeros((ORDER, len(tokens)), np.uint64)
+        for k in range(ORDER):
+            keys[k, k:] = (word_windows(tokens, k + 1) & ~np.uint64(3)) | np.uint64(k + 1)
+            keys[k, place < k] = 0
+        self._keys.append(keys)
+        self._training.append(np.repeat(training, lengths))
+        self._lengths.append(lengths)
+        self.size += sum(map(len, texts)) + len(texts)
+
+    def lengths(self) -> np.ndarray:
+        """Tokens of each text."""
+        return np.concatenate(self._lengths)
+
+    def count(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted distinct keys, their counts in training texts, and where each order and token finds its key."""
+        keys = np.concatenate(self._keys, 1)
+        distinct, where = np.unique(keys, return_inverse=True)
+        counts = np.bincount(where.ravel(), np.tile(np.concatenate(self._training), ORDER), len(distinct))
+        return distinct, counts.astype(np.int64), where.reshape(keys.shape)
+
+
+def _count_blocks(buckets: int):
+    """Pass texts on with the number of their block, and add each block's n-grams by bucket."""
+    def dealt(block: Block, number: int) -> pa.RecordBatch:
+        keys, counts, _ = block.count()
+        keys, counts = keys[keys > 0], counts[keys > 0]
+        bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        start = np.flatnonzero(np.diff(bucket, prepend=-1))
+        columns = {"task": np.full(len(start), number), "bucket": bucket[start],
+                   "grams": [k.tobytes() for k in np.split(keys, start[1:])],
+                   "counts": [c.tobytes() for c in np.split(counts.astype(np.uint32), start[1:])]}
+        return pa.RecordBatch.from_arrays(
+            [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(len(start), f.type)
+             for f in BLOCK_SCHEMA], schema=BLOCK_SCHEMA)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, block = TaskContext.get().partitionId() << 32, Block()
         for batch in batches:
-            for _, tokens, _ in _token_chunks(batch):
-                at, known = words.find(tokens)
-                number = np.where(known, words.numbers[at], 0) if len(words.hashes) else np.zeros(len(tokens), np.int64)
-                ended = tokens == END[0]
-                n = max(len(tokens) - order + 1, 0)
-                key, whole = np.zeros(n, np.int64), np.ones(n, bool)
-                for k in range(order):
-                    key = key * base + number[k:k + n]
-                    whole &= number[k:k + n] > 0
-                    if k < order - 1:
-                        whole &= ~ended[k:k + n]
-                yield key[whole]
-
-    found = (training.select("text").mapInArrow(lambda batches: _counted(ngrams(batches), "ngram"), "ngram long, n long")
-             .groupBy("ngram").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= F.lit(vocabulary.total * NGRAM_SHARE)).toArrow())
-    counts = {}
-    for key, n in zip(found["ngram"].to_pylist(), found["n"].to_pylist()):
-        words = []
-        for _ in range(order):
-            key, word = divmod(key, base)
-            words.append(word)
-        counts[tuple(reversed(words))] = n
-    return counts
-
-
-@dataclass
-class Automaton:
-    """States are histories of up to two words; state 0 is the empty one.
-
-    ``arcs[state, word]`` is (log10 probability, next state). Where there is no
-    arc, ``backoff[state]`` is added and ``failure[state]`` tried.
-    """
-
-    arcs: dict[tuple[int, int], tuple[float, int]]
-    backoff: list[float]
-    failure: list[int]
-    after: dict[int, int]  # state after a word that was reached from state 0
-
-    def walk(self, numbers: list[int], log_words: list[float]) -> float:
-        """log10 probability of a text, given each word's number and own log10 probability."""
-        arcs, backoff, failure, after = self.arcs, self.backoff, self.failure, self.after
-        state, total = 0, 0.0
-        for word, log_word in zip(numbers, log_words):
-            while state:
-                arc = arcs.get((state, word))
-                if arc:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += backoff[state]
-                state = failure[state]
-            else:
-                total += log_word
-                state = after.get(word, 0)
-        return total
-
-
-def build_automaton(vocabulary: Vocabulary, pairs: dict[tuple[int, ...], int],
-                    triples: dict[tuple[int, ...], int]) -> Automaton:
-    """Absolute discounting, interpolated with the next shorter history.
-
-    What a history's own n-grams leave, discounts and pruned n-grams included,
-    is the weight of its failure arc, so the probabilities of all words sum to 1.
-    """
-    numbered = vocabulary.numbers > 0
-    words = dict(zip(vocabulary.numbers[numbered].tolist(), vocabulary.counts[numbered].tolist()))
-    followers: dict[tuple[int, ...], dict[int, int]] = {}
-    for ngram, n in (*pairs.items(), *triples.items()):
-        followers.setdefault(ngram[:-1], {})[ngram[-1]] = n
-    histories = sorted(followers, key=lambda h: (len(h), h))
-    states = {(): 0} | {history: k + 1 for k, history in enumerate(histories)}
-
-    def state_of(history: tuple[int, ...]) -> int:
-        while history not in states:
-            history = history[1:]
-        return states[history]
-
-    probability = {(w,): (n + SMOOTHING) / vocabulary.mass for w, n in words.items()}
-    automaton = Automaton({}, [0.0], [0], {w: state_of((w,)) for w in words})
-    for history in histories:
-        seen = words[history[0]] if len(history) == 1 else pairs[history]
-        left = 1 - sum(n - DISCOUNT for n in followers[history].values() if n > DISCOUNT) / seen
-        shorter = state_of(history[1:])
-        weight = max(left, 1e-12)
-        automaton.backoff.append(float(np.log10(weight)))
-        automaton.failure.append(shorter)
-        for word, n in followers[history].items():
-            lower = probability.get((*history[1:], word))
-            if lower is None:  # the shorter history has no arc for the word
-                lower = probability[(word,)] * 10 ** automaton.backoff[shorter]
-            p = max(n - DISCOUNT, 0) / seen + weight * lower
-            probability[(*history, word)] = p
-            automaton.arcs[states[history], word] = (float(np.log10(p)), state_of((*history, word)[-2:]))
-    return automaton
-
-
-def held_out(doc_id: Column, folds: int = FOLDS) -> Column:
-    """Whether a document is kept out of training."""
-    return F.crc32(doc_id.cast("string")) % folds == 0
-
-
-def _walk_texts(documents: DataFrame, vocabulary: Vocabulary, pairs: dict, triples: dict) -> DataFrame:
-    """Per document what frequent words decide, and the hashes of all its other words."""
-    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, pairs, triples))
-    names = ["doc_id", "n_tokens", "n_known", "base_score", "score", "others"]
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, *ngrams = shared.value
-        automaton = build_automaton(words, *ngrams)
-        log_known = np.log10((words.counts + SMOOTHING) / words.mass)
-        for batch in batches:
-            ids = batch.column("doc_id")
-            for row, tokens, first in _token_chunks(batch):
-                at, known = words.find(tokens)
-                log_words, numbers = np.zeros(len(tokens)), np.zeros(len(tokens), np.int64)
-                log_words[known], numbers[known] = log_known[at[known]], words.numbers[at[known]]
-                scores = [automaton.walk(numbers[a:b].tolist(), log_words[a:b].tolist())
-                          for a, b in zip(first, first[1:])]
-                known_before = np.concatenate([[0], np.cumsum(known)])[first]
-                others = pa.ListArray.from_arrays(pa.array((first - known_before).astype(np.int32)),
-                                                  pa.array(tokens[~known].view(np.int64)))
+            training = batch.column("training").to_numpy(zero_copy_only=False)
+            for row, texts in text_chunks(batch):
+                n = len(texts)
+                block.add(texts, training[row:row + n])
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(row, len(scores)), pa.array(np.diff(first)), pa.array(np.diff(known_before)),
-                     pa.array(np.add.reduceat(log_words, first[:-1])), pa.array(scores, pa.float64()), others], names)
-
-    return documents.select("doc_id", "text").mapInArrow(
-        walk, "doc_id long, n_tokens long, n_known long, base_score double, score double, others array<long>")
+                    [pa.array(np.full(n, number)), *batch.slice(row, n).select(["doc_id", "training", "text"]).columns,
+                     *(pa.nulls(n, BLOCK_SCHEMA.field(k).type) for k in (4, 5, 6))], schema=BLOCK_SCHEMA)
+                if block.size > BLOCK_BYTES:
+                    yield dealt(block, number)
+                    number, block = number + 1, Block()
+        if block.size:
+            yield dealt(block, number)
+    return count
+
+
+def _add_up(rows: pa.Table) -> list:
+    """Sums of a bucket's n-grams for every block that shares some, and a row with its number of words."""
+    parts = [np.frombuffer(b, np.uint64) for b in rows["grams"].to_pylist()]
+    counts = np.concatenate([np.frombuffer(b, np.uint32) for b in rows["counts"].to_pylist()])
+    distinct, where, blocks = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+    sums = np.bincount(where, counts, len(distinct)).astype(np.int64)
+    words = sums[(distinct & np.uint64(3) == 1) & (sums > 0)]
+    found = [(None, None, None, len(words), int(words.sum()))]
+    ends = np.cumsum([len(p) for p in parts])
+    for block, keys, at in zip(rows["block"].to_pylist(), parts, np.split(where, ends[:-1])):
+        shared = blocks[at] > 1
+        if shared.any():
+            found.append((block, keys[shared].tobytes(), sums[at[shared]].tobytes(), None, None))
+    return list(zip(*found))
+
+
+def walk(known: list[int], arcs: list[list[float]], failures: list[list[float]]) -> float:
+    """log10 probability of a text, in one pass from left to right.
+
+    The state is the number of words of history that count. ``known`` holds the
+    length of the longest n-gram in the model that ends at each token,
+    ``arcs[s]`` each token's log-probability from state s, and ``failures[s]``
+    what it costs to fall from state s to the next shorter history.
+    """
+    state, total = 0, 0.0
+    for i, longest in enumerate(known):
+        while state and state >= longest:
+            total += failures[state][i]
+            state -= 1
+        total += arcs[state][i]
+        state = min(longest, state + 1, ORDER - 1)
+    return total
+
+
+def _score_block(total: int, distinct: int):
+    """Scores of a block's texts, given the number of all training tokens and of distinct ones."""
+    mass = total + SMOOTHING * (distinct + 1)
+
+    def score(rows: pa.Table) -> list:
+        shared = rows.filter(pc.is_valid(rows["grams"]))
+        texts = rows.filter(pc.is_null(rows["grams"]))
+        block = Block()
+        for batch in texts.to_batches():
+            training = batch.column("training").to_numpy(zero_copy_only=False)
+            for row, chunk in text_chunks(batch):
+                block.add(chunk, training[row:row + len(chunk)])
+        keys, counts, where = block.count()
+        for grams, sums in zip(shared["grams"].to_pylist(), shared["counts"].to_pylist()):
+            counts[np.searchsorted(keys, np.frombuffer(grams, np.uint64))] = np.frombuffer(sums, np.int64)
+        counts[keys == 0] = 0
+        seen = counts[where]
+        known = (seen > 0).sum(0)
+        p = (seen[0] + SMOOTHING) / mass
+        arcs, failures = [np.log10(p)], [np.zeros(len(p))]
+        for k in range(1, ORDER):
+            history = np.append(0, seen[k - 1, :-1])
+            p = (seen[k] + PRIOR * p) / (history + PRIOR)
+            arcs.append(np.log10(p))
+            failures.append(np.log10(PRIOR / (history + PRIOR)))
+        lengths = block.lengths()
+        first = np.cumsum(lengths) - lengths
+        scores = [walk(known[a:b].tolist(), [x[a:b].tolist() for x in arcs], [x[a:b].tolist() for x in failures])
+                  for a, b in zip(first, first + lengths)]
+        return [texts["doc_id"].to_pylist(), lengths, np.add.reduceat((seen[0] > 0).astype(np.int64), first),
+                np.add.reduceat(arcs[0], first), scores]
+    return score
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -260,24 +192,25 @@ def score_texts(documents: DataFrame) -> DataFrame:
 
     ``base_score`` is the text's log10 probability from word counts alone,
     ``score`` that of the automaton. Null, empty and blank texts are a bare end.
-    With nothing to learn from, every token is unknown. ``doc_id`` identifies a
-    document.
+    With nothing to learn from, every token is unknown. Documents without a
+    doc_id are scored but not learnt from.
     """
-    training = documents.where(~held_out(F.col("doc_id")))
-    counts = stored(count_words(training))
-    vocabulary = frequent_words(counts)
-    pairs, triples = (count_ngrams(training, vocabulary, order) for order in (2, 3))
-    texts = stored(_walk_texts(documents, vocabulary, pairs, triples))
-    n = F.coalesce(F.col("n"), F.lit(0))
-    others = (texts.select("doc_id", F.explode("others").alias("word")).join(counts, "word", "left")
-              .groupBy("doc_id").agg(F.sum(F.log10((n + SMOOTHING) / F.lit(float(vocabulary.mass or 1)))).alias("_log"),
-                                     F.count("n").alias("_known")))
-    log = F.coalesce(F.col("_log"), F.lit(0.0))
-    return texts.join(others, "doc_id", "left").select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens",
-        (F.col("n_known") + F.coalesce(F.col("_known"), F.lit(0))).alias("n_known"),
-        F.lit(vocabulary.total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + log).alias("base_score"), (F.col("score") + log).alias("score"))
+    texts = documents.select("doc_id", F.coalesce(~held_out(F.col("doc_id")), F.lit(False)).alias("training"), "text")
+    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)))).first()[0] or 0
+    blocks = stored(texts.mapInArrow(
+        _count_blocks(size // BUCKET_BYTES + 1),
+        "task long, doc_id long, training boolean, text string, bucket long, grams binary, counts binary"))
+    grams = blocks.where("grams IS NOT NULL").select(F.col("bucket").alias("task"), F.col("task").alias("block"), "grams",
+                                                     "counts")
+    sums = stored(by_task(grams, _add_up, ("task", "grams binary", "counts binary", "distinct", "total")))
+    distinct, total = sums.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("distinct", "total"))).first()
+    columns = ["task", "doc_id", "training", "text", "grams", "counts"]
+    together = (blocks.where("grams IS NULL").select(columns)
+                .unionByName(sums.where("grams IS NOT NULL").select("task", "grams", "counts"), allowMissingColumns=True))
+    scores = by_task(together, _score_block(total, distinct),
+                     ("doc_id", "n_tokens", "n_known", "base_score double", "score double"))
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

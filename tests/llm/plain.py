@@ -118,3 +118,19 @@ def word_scores(docs, held_out):
     mass = total + 0.1 * (len(counts) + 1)
     return {i: (len(ws), sum(w in counts for w in ws), total, sum(math.log10((counts[w] + 0.1) / mass) for w in ws))
             for i, ws in tokens.items()}
+
+
+def sequence_scores(docs, held_out, order=3, prior=5.0):
+    """{doc_id: log10 probability} where shorter histories smooth longer ones, from counts of whole word sequences."""
+    tokens = {i: [*words(t), b" "] for i, t in docs.items()}
+    counts = Counter(tuple(ws[a:a + k]) for i, ws in tokens.items() if not held_out(i)
+                     for k in range(1, order + 1) for a in range(len(ws) - k + 1))
+    single = [n for gram, n in counts.items() if len(gram) == 1]
+    mass = sum(single) + 0.1 * (len(single) + 1)
+
+    def probability(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 0.1) / mass
+        return (counts[gram] + prior * probability(gram[1:])) / (counts[gram[:-1]] + prior)
+    return {i: sum(math.log10(probability(tuple(ws[max(0, a - order + 1):a + 1]))) for a in range(len(ws)))
+            for i, ws in tokens.items()}

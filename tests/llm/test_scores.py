@@ -1,4 +1,3 @@
-import math
 import zlib
 
 import numpy as np
@@ -15,28 +14,26 @@ def held_out(doc_id, folds):
     return zlib.crc32(str(doc_id).encode()) % folds == 0
 
 
-def test_word_scores_match_plain_counts(documents, texts):
+@pytest.mark.parametrize("block_bytes", [language_model.BLOCK_BYTES, 500])
+def test_text_scores_match_plain_counts(documents, texts, monkeypatch, block_bytes):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", block_bytes)
     want = plain.word_scores(texts, lambda i: held_out(i, 10))
+    scores = plain.sequence_scores(texts, lambda i: held_out(i, 10))
     rows = language_model.score_texts(documents).collect()
     assert len(rows) == len(want)
     for r in rows:
         assert (r.n_tokens, r.n_known, r.train_tokens) == want[r.doc_id][:3]
         assert r.base_score == pytest.approx(want[r.doc_id][3])
+        assert r.score == pytest.approx(scores[r.doc_id])
         assert r.held_out == held_out(r.doc_id, 10)
-        assert r.score < 0
-
-
-def test_automaton_gives_every_history_a_distribution():
-    counts = np.array([50, 30, 15, 5])
-    words = language_model.Vocabulary(np.arange(4, dtype=np.uint64), counts, np.arange(1, 5), 100, 4)
-    pairs = {(1, 2): 20, (1, 1): 10, (2, 1): 12, (3, 4): 1}
-    automaton = language_model.build_automaton(words, pairs, {(1, 2, 1): 9, (1, 1, 2): 4, (1, 2, 3): 2})
-    own = [math.log10((n + 0.1) / words.mass) for n in counts] + [math.log10(0.1 / words.mass)]
-    for history in ([], [1], [2], [3], [4], [1, 2], [1, 1], [3, 1, 2]):
-        before = automaton.walk(history, [own[w - 1] for w in history])
-        total = sum(10 ** (automaton.walk([*history, w % 5], [own[h - 1] for h in [*history, w]]) - before)
-                    for w in (1, 2, 3, 4, 5))
-        assert total == pytest.approx(1)
+
+
+def test_walk_falls_back_until_an_arc_fits():
+    arcs = [[-1, -2, -3, -4], [None, -0.5, None, None], [None, None, -0.25, None]]
+    failures = [None, [None, None, None, -8], [None, None, None, -16]]
+    assert language_model.walk([1, 2, 3, 1], arcs, failures) == -1 - 0.5 - 0.25 - 16 - 8 - 4
+    assert language_model.walk([1, 0, 1], arcs, [None, [None, -8, None], None]) == -1 - 8 - 2 - 3
 
 
 def test_word_pairs_help_on_held_out_texts(spark):
