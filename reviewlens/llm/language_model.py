@@ -12,6 +12,10 @@ needs the counts of n-grams that it holds itself:
 2. A bucket adds up the counts of all blocks, and returns the sums of those
    n-grams that several blocks share. All others a block knows already.
 3. Each block builds the states and arcs that its texts can reach, and walks them.
+
+N-grams travel as sorted hashes. Words have 64 bits. Longer n-grams have 40 bits
+besides those that their bucket implies, so about one in a million shares a count
+with another one, at any size of the corpus.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +43,7 @@ END = seeded(1, 404)
 BLOCK_BYTES = 8 << 20
 BUCKET_BYTES = 8 << 20
 
-BLOCK_SCHEMA = pa.schema([("task", pa.int64()), ("doc_id", pa.int64()), ("training", pa.bool_()), ("text", pa.string()),
-                          ("bucket", pa.int64()), ("grams", pa.binary()), ("counts", pa.binary())])
+HASH_BITS = 40
 
 
 def held_out(doc_id: Column, folds: int = FOLDS) -> Column:
@@ -48,91 +51,107 @@ def held_out(doc_id: Column, folds: int = FOLDS) -> Column:
     return F.crc32(doc_id.cast("string")) % folds == 0
 
 
-class Block:
-    """N-grams of several texts: for each order, the key of the n-gram that ends at each token.
+def pack(values: np.ndarray) -> bytes:
+    """Integers, compressed by byte position: what small numbers leave empty takes no room."""
+    return zstandard.compress(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes())
 
-    Tokens are the words of each text, then its end. A key is 0 where the text has
-    too few tokens before; otherwise its lowest two bits hold the order.
-    """
 
-    def __init__(self) -> None:
-        self.size = 0
-        self._keys: list[np.ndarray] = []
-        self._training: list[np.ndarray] = []
-        self._lengths: list[np.ndarray] = []
+def unpack(data: bytes) -> np.ndarray:
+    """The inverse of ``pack``."""
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+
 
-    def add(self, texts: list[bytes], training: np.ndarray) -> None:
-        words = split_words(texts, SPACED)
-        tokens = np.insert(words.hashes, words.first[1:], END[0])
-        lengths = np.diff(words.first) + 1
+def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One compressed row for about BLOCK_BYTES of texts, or for a single text that is longer."""
+    def packed(parts):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            for part in parts:
+                stream.write_batch(part)
+        return pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["texts"])
+
+    parts, size = [], 0
+    for batch in batches:
+        for row, texts in text_chunks(batch):
+            parts.append(batch.slice(row, len(texts)))
+            size += sum(map(len, texts))
+            if size > BLOCK_BYTES:
+                yield packed(parts)
+                parts, size = [], 0
+    if parts:
+        yield packed(parts)
+
+
+class Block:
+    """The n-grams of a block's texts. Tokens are the words of each text, then its end."""
+
+    def __init__(self, packed: bytes, buckets: int) -> None:
+        self.doc_ids: list[int | None] = []
+        keys, training, lengths = [], [], []
+        for batch in pa.ipc.open_stream(packed):
+            self.doc_ids += batch.column("doc_id").to_pylist()
+            known = batch.column("training").to_numpy(zero_copy_only=False)
+            for row, texts in text_chunks(batch):
+                words = split_words(texts, SPACED)
+                tokens = np.insert(words.hashes, words.first[1:], END[0])
+                lengths.append(np.diff(words.first) + 1)
+                training.append(np.repeat(known[row:row + len(texts)], lengths[-1]))
+                keys.append(self._keys(tokens, lengths[-1], buckets))
+        self.lengths = np.concatenate(lengths)
+        self._training = np.concatenate(training)
+        self._all = np.concatenate(keys, 1)
+
+    @staticmethod
+    def _keys(tokens: np.ndarray, lengths: np.ndarray, buckets: int) -> np.ndarray:
+        """For each order, the hash of the n-gram that ends at each token; 0 where the text has too few before."""
         place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        unused = np.uint64(max(0, 64 - HASH_BITS - buckets.bit_length()))
         keys = np.zeros((ORDER, len(tokens)), np.uint64)
-        for k in range(ORDER):
-            keys[k, k:] = (word_windows(tokens, k + 1) & ~np.uint64(3)) | np.uint64(k + 1)
+        keys[0] = tokens
+        for k in range(1, ORDER):
+            keys[k, k:] = word_windows(tokens, k + 1) >> unused << unused
             keys[k, place < k] = 0
-        self._keys.append(keys)
-        self._training.append(np.repeat(training, lengths))
-        self._lengths.append(lengths)
-        self.size += sum(map(len, texts)) + len(texts)
-
-    def lengths(self) -> np.ndarray:
-        """Tokens of each text."""
-        return np.concatenate(self._lengths)
+        return keys
 
-    def count(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted distinct keys, their counts in training texts, and where each order and token finds its key."""
-        keys = np.concatenate(self._keys, 1)
-        distinct, where = np.unique(keys, return_inverse=True)
-        counts = np.bincount(where.ravel(), np.tile(np.concatenate(self._training), ORDER), len(distinct))
-        return distinct, counts.astype(np.int64), where.reshape(keys.shape)
+    def count(self, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted distinct hashes of order k, their counts in training texts, and where each token finds its own."""
+        distinct, where = np.unique(self._all[k], return_inverse=True)
+        return distinct, np.bincount(where, self._training, len(distinct)).astype(np.uint64), where
 
 
 def _count_blocks(buckets: int):
-    """Pass texts on with the number of their block, and add each block's n-grams by bucket."""
-    def dealt(block: Block, number: int) -> pa.RecordBatch:
-        keys, counts, _ = block.count()
-        keys, counts = keys[keys > 0], counts[keys > 0]
-        bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-        start = np.flatnonzero(np.diff(bucket, prepend=-1))
-        columns = {"task": np.full(len(start), number), "bucket": bucket[start],
-                   "grams": [k.tobytes() for k in np.split(keys, start[1:])],
-                   "counts": [c.tobytes() for c in np.split(counts.astype(np.uint32), start[1:])]}
-        return pa.RecordBatch.from_arrays(
-            [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(len(start), f.type)
-             for f in BLOCK_SCHEMA], schema=BLOCK_SCHEMA)
-
+    """Each block's n-grams by order and bucket."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, block = TaskContext.get().partitionId() << 32, Block()
         for batch in batches:
-            training = batch.column("training").to_numpy(zero_copy_only=False)
-            for row, texts in text_chunks(batch):
-                n = len(texts)
-                block.add(texts, training[row:row + n])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, number)), *batch.slice(row, n).select(["doc_id", "training", "text"]).columns,
-                     *(pa.nulls(n, BLOCK_SCHEMA.field(k).type) for k in (4, 5, 6))], schema=BLOCK_SCHEMA)
-                if block.size > BLOCK_BYTES:
-                    yield dealt(block, number)
-                    number, block = number + 1, Block()
-        if block.size:
-            yield dealt(block, number)
+            for number, packed in zip(batch.column("block").to_pylist(), batch.column("texts")):
+                block = Block(packed.as_py(), buckets)
+                for k in range(ORDER):
+                    keys, counts, _ = block.count(k)
+                    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+                    start = np.flatnonzero(np.diff(bucket, prepend=-1))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(k * buckets + bucket[start]), pa.array(np.full(len(start), number)),
+                         pa.array([pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, start[1:])]),
+                         pa.array([pack(part) for part in np.split(counts, start[1:])])],
+                        ["task", "block", "grams", "counts"])
     return count
 
 
-def _add_up(rows: pa.Table) -> list:
-    """Sums of a bucket's n-grams for every block that shares some, and a row with its number of words."""
-    parts = [np.frombuffer(b, np.uint64) for b in rows["grams"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(b, np.uint32) for b in rows["counts"].to_pylist()])
-    distinct, where, blocks = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
-    sums = np.bincount(where, counts, len(distinct)).astype(np.int64)
-    words = sums[(distinct & np.uint64(3) == 1) & (sums > 0)]
-    found = [(None, None, None, len(words), int(words.sum()))]
-    ends = np.cumsum([len(p) for p in parts])
-    for block, keys, at in zip(rows["block"].to_pylist(), parts, np.split(where, ends[:-1])):
-        shared = blocks[at] > 1
-        if shared.any():
-            found.append((block, keys[shared].tobytes(), sums[at[shared]].tobytes(), None, None))
-    return list(zip(*found))
+def _add_up(buckets: int):
+    def add(rows: pa.Table) -> list:
+        """Sums of a bucket's n-grams, in each block's own order (0: no other block has it), and its number of words."""
+        task = rows["task"][0].as_py()
+        parts = [np.cumsum(unpack(b), dtype=np.uint64) for b in rows["grams"].to_pylist()]
+        counts = np.concatenate([unpack(b) for b in rows["counts"].to_pylist()])
+        distinct, where, blocks = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+        sums = np.bincount(where, counts, len(distinct)).astype(np.int64)
+        words = sums[sums > 0] if task < buckets else sums[:0]
+        shared = np.where(blocks > 1, sums, 0)[where]
+        found = [(None, task, None, len(words), int(words.sum()))]
+        found += [(block, task, pack(part), None, None) for block, part in
+                  zip(rows["block"].to_pylist(), np.split(shared, np.cumsum([len(p) for p in parts])[:-1]))]
+        return list(zip(*found))
+    return add
 
 
 def walk(known: list[int], arcs: list[list[float]], failures: list[list[float]]) -> float:
@@ -153,36 +172,34 @@ def walk(known: list[int], arcs: list[list[float]], failures: list[list[float]])
     return total
 
 
-def _score_block(total: int, distinct: int):
+def _score_block(buckets: int, total: int, distinct: int):
     """Scores of a block's texts, given the number of all training tokens and of distinct ones."""
     mass = total + SMOOTHING * (distinct + 1)
 
     def score(rows: pa.Table) -> list:
-        shared = rows.filter(pc.is_valid(rows["grams"]))
-        texts = rows.filter(pc.is_null(rows["grams"]))
-        block = Block()
-        for batch in texts.to_batches():
-            training = batch.column("training").to_numpy(zero_copy_only=False)
-            for row, chunk in text_chunks(batch):
-                block.add(chunk, training[row:row + len(chunk)])
-        keys, counts, where = block.count()
-        for grams, sums in zip(shared["grams"].to_pylist(), shared["counts"].to_pylist()):
-            counts[np.searchsorted(keys, np.frombuffer(grams, np.uint64))] = np.frombuffer(sums, np.int64)
-        counts[keys == 0] = 0
-        seen = counts[where]
-        known = (seen > 0).sum(0)
+        block = Block(rows["texts"].drop_null()[0].as_py(), buckets)
+        sums = rows.filter(pc.is_valid(rows["sums"])).sort_by("part")
+        order = sums["part"].to_numpy() // buckets
+        seen = []
+        for k in range(ORDER):
+            keys, counts, where = block.count(k)
+            everywhere = np.concatenate([unpack(b) for b in sums["sums"].filter(pa.array(order == k)).to_pylist()])
+            counts = np.maximum(counts, everywhere).astype(np.int64)
+            if k:
+                counts[keys == 0] = 0
+            seen.append(counts[where])
         p = (seen[0] + SMOOTHING) / mass
         arcs, failures = [np.log10(p)], [np.zeros(len(p))]
         for k in range(1, ORDER):
-            history = np.append(0, seen[k - 1, :-1])
+            history = np.append(0, seen[k - 1][:-1])
             p = (seen[k] + PRIOR * p) / (history + PRIOR)
             arcs.append(np.log10(p))
             failures.append(np.log10(PRIOR / (history + PRIOR)))
-        lengths = block.lengths()
-        first = np.cumsum(lengths) - lengths
+        known = np.sum([n > 0 for n in seen], 0)
+        first = np.cumsum(block.lengths) - block.lengths
         scores = [walk(known[a:b].tolist(), [x[a:b].tolist() for x in arcs], [x[a:b].tolist() for x in failures])
-                  for a, b in zip(first, first + lengths)]
-        return [texts["doc_id"].to_pylist(), lengths, np.add.reduceat((seen[0] > 0).astype(np.int64), first),
+                  for a, b in zip(first, first + block.lengths)]
+        return [block.doc_ids, block.lengths, np.add.reduceat((seen[0] > 0).astype(np.int64), first),
                 np.add.reduceat(arcs[0], first), scores]
     return score
 
@@ -197,17 +214,14 @@ def score_texts(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", F.coalesce(~held_out(F.col("doc_id")), F.lit(False)).alias("training"), "text")
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)))).first()[0] or 0
-    blocks = stored(texts.mapInArrow(
-        _count_blocks(size // BUCKET_BYTES + 1),
-        "task long, doc_id long, training boolean, text string, bucket long, grams binary, counts binary"))
-    grams = blocks.where("grams IS NOT NULL").select(F.col("bucket").alias("task"), F.col("task").alias("block"), "grams",
-                                                     "counts")
-    sums = stored(by_task(grams, _add_up, ("task", "grams binary", "counts binary", "distinct", "total")))
+    buckets = size // BUCKET_BYTES + 1
+    blocks = stored(texts.mapInArrow(_pack_blocks, "texts binary").withColumn("block", F.monotonically_increasing_id()))
+    grams = blocks.mapInArrow(_count_blocks(buckets), "task long, block long, grams binary, counts binary")
+    sums = stored(by_task(grams, _add_up(buckets), ("task", "part", "sums binary", "distinct", "total")))
     distinct, total = sums.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("distinct", "total"))).first()
-    columns = ["task", "doc_id", "training", "text", "grams", "counts"]
-    together = (blocks.where("grams IS NULL").select(columns)
-                .unionByName(sums.where("grams IS NOT NULL").select("task", "grams", "counts"), allowMissingColumns=True))
-    scores = by_task(together, _score_block(total, distinct),
+    together = (blocks.select(F.col("block").alias("task"), "texts")
+                .unionByName(sums.where("sums IS NOT NULL").select("task", "part", "sums"), allowMissingColumns=True))
+    scores = by_task(together, _score_block(buckets, total, distinct),
                      ("doc_id", "n_tokens", "n_known", "base_score double", "score double"))
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
                          F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
