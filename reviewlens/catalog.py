@@ -7,7 +7,7 @@ runs jobs from this table.
 
 from __future__ import annotations
 
-from reviewlens.plans import components, current, epoch, insights, iso, model, report_lines, rows, sketches
+from reviewlens.plans import components, current, epoch, insights, iso, model, recommendations, report_lines, rows, sketches
 from reviewlens.streaming import jobs as streaming
 
 JOBS = {
@@ -66,6 +66,7 @@ JOBS = {
     "reviewer_activity_by_year": insights.reviewer_activity_by_year,
     "summary_words_by_score": insights.summary_words_by_score,
     "similar_products": insights.similar_products,
+    "reviewer_recommendations": recommendations.reviewer_recommendations,
     "late_arrival_lines": insights.late_arrival_lines,
     "current_reviews": current.current_reviews,
     # Graph, model and sketches.

@@ -1,6 +1,6 @@
 """Hand-written rows for the further review questions and the table of current reviews."""
 
-from reviewlens.plans import current, insights
+from reviewlens.plans import current, insights, recommendations
 from reviewlens.sources.lines import LINE_SCHEMA
 
 SCHEMA = ("review_id long, product_id string, user_id string, helpfulness_numerator int, helpfulness_denominator int, "
@@ -36,6 +36,21 @@ def test_similar_products(spark):
         ("a", 1, "b", 2, 1.0), ("b", 1, "a", 2, 1.0), ("c", 1, "a", 1, 0.5)]
 
 
+def test_recommendations_follow_taste_and_skip_known_products(spark):
+    # Made-up reviewers: half love tea and hate coffee, the other half the reverse. Each leaves one of both out.
+    rows = [(u * 10 + p, f"{kind}{p}", f"u{u}", 0, 0, 5 if (kind == "tea") == (u % 2 == 0) else 1, DAY_2010, "s")
+            for u in range(12) for kind in ("tea", "coffee") for p in range(4) if p != u % 4]
+    rows.append((999, "tea0", "silent", 0, 0, None, DAY_2010, "s"))
+    found = recommendations.recommend_products(spark.createDataFrame(rows, SCHEMA)).collect()
+    for u in range(12):
+        own = sorted((r for r in found if r.user_id == f"u{u}"), key=lambda r: r.rank)
+        liked, other = ("tea", "coffee") if u % 2 == 0 else ("coffee", "tea")
+        assert [r.product_id for r in own] == [f"{liked}{u % 4}", f"{other}{u % 4}"]
+        assert 5 >= own[0].expected_score > own[1].expected_score >= 1
+    assert {r.product_id for r in found if r.user_id == "silent"} == {r[1] for r in rows} - {"tea0"}
+    assert recommendations.recommend_products(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
 def test_late_lines(spark):
     line = "1,p,u,n,0,0,5,2010-01-31,s,t"
     table = spark.createDataFrame([(1, "incoming/2011/02/f.csv", line), (2, "incoming/2011/01/f.csv", line),
