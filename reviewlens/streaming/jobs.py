@@ -9,9 +9,8 @@ batch operators of the library are reused unchanged on the streaming frames.
   updated keys to a changelog table (``streaming.sinks``); the current result
   is each key's latest row. There is no watermark, so late lines still update
   their own year and no year is ever closed.
-* Pair counts and first pairs keep per-reviewer state in committed tables,
-  partitioned by a hash bucket of the reviewer, and update it in
-  ``foreachBatch`` with joins that read only the buckets a batch touches.
+* Pair counts and first pairs keep each reviewer's products in the state store
+  too. A batch reads the state of its own reviewers, never the whole history.
 
 A job stopped at any point and started again with the same checkpoint and
 output continues where it stopped: uncommitted batches are replayed and
@@ -27,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.functions.numbers import parse_int64
 from reviewlens.operators.filters import filter_required_fields
-from reviewlens.operators.pairs import first_pair_per_user, self_pairs
+from reviewlens.operators.pairs import first_pair_user_counts
 from reviewlens.operators.words import top_k_by_count, top_k_by_label
 from reviewlens.plans.epoch import summary_word_counts, yearly_mean_scores
 from reviewlens.plans.iso import leading_word_counts_from_lines
@@ -36,8 +35,7 @@ from reviewlens.session import fresh_work_dir
 from reviewlens.sources import fs
 from reviewlens.sources.ingest import EPOCH, parse_lines, quarantine_lines
 from reviewlens.sources.lines import LINE_SCHEMA, at_least_fields, split_fields
-from reviewlens.streaming.sinks import (BUCKET_COLUMN, commit_batch, commit_user_batch, latest_per_key,
-                                        read_changelog, touched_buckets)
+from reviewlens.streaming.sinks import commit_batch, latest_per_key, read_changelog
 
 
 def stream_source(spark: SparkSession, path: str) -> str:
@@ -133,97 +131,55 @@ def read_leading_words(spark: SparkSession, output: str, k: int = 10) -> DataFra
 
 # Per-reviewer state -------------------------------------------------------------
 
-EDGE_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("product_id", T.StringType())])
 PAIR_DELTA_SCHEMA = T.StructType([T.StructField("product_a", T.StringType()),
                                   T.StructField("product_b", T.StringType()),
                                   T.StructField("users", T.LongType())])
-FIRST_SEEN_SCHEMA = T.StructType([
-    T.StructField("user_id", T.StringType()), T.StructField("product_id", T.StringType()),
-    T.StructField("f", T.StructType([T.StructField("null_last", T.BooleanType()),
-                                     T.StructField("o", T.LongType())]))])
-FIRST_PAIR_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()),
-                                  T.StructField("product_a", T.StringType()),
-                                  T.StructField("product_b", T.StringType())])
-
-
-def _new_pairs(spark: SparkSession, new_edges: DataFrame, edges_table: str, batch_id: int) -> DataFrame:
-    """Pairs that this batch's first-seen edges add: new with earlier, and new with new."""
-    old = read_changelog(spark, edges_table, EDGE_SCHEMA, before_batch=batch_id,
-                         buckets=touched_buckets(new_edges)).select("user_id", "product_id")
-    with_old = (new_edges.alias("n").join(old.alias("o"), "user_id")
-                .where(F.col("n.product_id") != F.col("o.product_id"))
-                .select("user_id",
-                        F.least("n.product_id", "o.product_id").alias("product_a"),
-                        F.greatest("n.product_id", "o.product_id").alias("product_b")))
-    within = self_pairs(new_edges).select("user_id", "product_a", "product_b")
-    return with_old.unionByName(within)
+FIRST_SEEN_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("product_id", T.StringType()),
+                                  T.StructField("review_id", T.LongType())])
 
 
 def start_pair_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
                       files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
     """Distinct common reviewers per pair, updated per batch.
 
-    The stream deduplicates (reviewer, product) edges in its state, so each
-    edge reaches ``foreachBatch`` once, in the batch where it first appears.
-    There it is paired with the reviewer's earlier edges (a committed table)
-    and with the batch's other new edges; each new (reviewer, pair) is found
-    exactly once and adds one to the pair's count.
+    The stream keeps each (reviewer, product) edge once and is joined with itself
+    on the reviewer. The join's state holds all earlier edges, so a new edge meets
+    those of its own reviewer and no others are read. Each (reviewer, pair) comes
+    out exactly once and adds one to the pair's count.
     """
-    edges_table, deltas_table = f"{output}/edges", f"{output}/pair_deltas"
     kept = filter_required_fields(parse_lines(line_stream(spark, source, files_per_trigger), EPOCH))
     edges = kept.select("user_id", "product_id").dropDuplicates(["user_id", "product_id"])
+    pairs = (edges.withColumnRenamed("product_id", "product_a")
+             .join(edges.withColumnRenamed("product_id", "product_b"), "user_id")
+             .where(F.col("product_a") < F.col("product_b")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new_edges = batch.select("user_id", "product_id").persist()
-        deltas = (_new_pairs(spark, new_edges, edges_table, batch_id)
-                  .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("users")))
-        commit_batch(deltas, deltas_table, batch_id)
-        commit_user_batch(new_edges, edges_table, batch_id)
-        new_edges.unpersist()
+        commit_batch(batch.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("users")), output, batch_id)
 
-    return _start(edges.writeStream.outputMode("append").foreachBatch(process), checkpoint, once)
+    return _start(pairs.writeStream.outputMode("append").foreachBatch(process), checkpoint, once)
 
 
 def read_pair_counts(spark: SparkSession, output: str) -> DataFrame:
-    deltas = read_changelog(spark, f"{output}/pair_deltas", PAIR_DELTA_SCHEMA)
+    deltas = read_changelog(spark, output, PAIR_DELTA_SCHEMA)
     return deltas.groupBy("product_a", "product_b").agg(F.sum("users").alias("common_users"))
 
 
 def start_first_pairs(spark: SparkSession, source: str, output: str, checkpoint: str,
                       files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
-    """Each reviewer's first pair by Id order, recomputed for reviewers a batch touches.
+    """The smallest Id of every (reviewer, product), from which first pairs follow.
 
-    The state is each (reviewer, product)'s first position, kept as a
-    changelog of per-batch minima. A late line with a smaller Id lowers a
-    position and can change the reviewer's first pair; the pair table keeps
-    the latest pair per reviewer, so the old pair loses the reviewer.
+    A late line with a smaller Id lowers its product's place and can so change
+    the reviewer's first pair.
     """
-    seen_table, pairs_table = f"{output}/first_seen", f"{output}/first_pairs"
     fields = at_least_fields(split_fields(line_stream(spark, source, files_per_trigger)), 3)
-    rows = fields.select(parse_int64("id").alias("review_id"), "user_id", "product_id")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        seen = (batch.groupBy("user_id", "product_id")
-                     .agg(F.min(F.struct(F.col("review_id").isNull().alias("null_last"),
-                                         F.col("review_id").alias("o"))).alias("f")))
-        seen = seen.persist()
-        commit_user_batch(seen, seen_table, batch_id)
-        touched = seen.select("user_id").distinct()
-        history = (read_changelog(spark, seen_table, FIRST_SEEN_SCHEMA, before_batch=batch_id + 1,
-                                  buckets=touched_buckets(seen))
-                   .drop(BUCKET_COLUMN)
-                   .join(touched, "user_id", "left_semi")
-                   .groupBy("user_id", "product_id").agg(F.min("f").alias("f")))
-        commit_batch(first_pair_per_user(history, order="f"), pairs_table, batch_id)
-        seen.unpersist()
-
-    return _start(rows.writeStream.outputMode("append").foreachBatch(process), checkpoint, once)
+    seen = fields.groupBy("user_id", "product_id").agg(F.min(parse_int64("id")).alias("review_id"))
+    return _start_changelog(seen, output, checkpoint, once)
 
 
 def read_first_pair_counts(spark: SparkSession, output: str) -> DataFrame:
-    pairs = latest_per_key(read_changelog(spark, f"{output}/first_pairs", FIRST_PAIR_SCHEMA),
-                           ["user_id"], ["product_a", "product_b"])
-    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("users"))
+    """First pairs by the current Ids, so a reviewer counts only for the pair that is first now."""
+    seen = latest_per_key(read_changelog(spark, output, FIRST_SEEN_SCHEMA), ["user_id", "product_id"], ["review_id"])
+    return first_pair_user_counts(seen)
 
 
 # Jobs over a tables folder: stream the whole table, then read the result ------

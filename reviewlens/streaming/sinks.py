@@ -29,54 +29,22 @@ def finished_attempts(spark: SparkSession, table: str) -> dict[int, str]:
     return found
 
 
-# Hash buckets of reviewer ids used to partition per-reviewer state tables,
-# so a micro-batch reads only the buckets of the reviewers it touches.
-USER_BUCKETS = 64
-BUCKET_COLUMN = "user_bucket"
-
-
-def user_bucket(user: str = "user_id", buckets: int = USER_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(user)), F.lit(buckets)).cast("int")
-
-
-def commit_batch(df: DataFrame, table: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> bool:
+def commit_batch(df: DataFrame, table: str, batch_id: int) -> bool:
     """Write ``df`` as micro-batch ``batch_id`` of ``table`` unless that is already there."""
     batch = f"{table.rstrip('/')}/batch_id={batch_id}"
     if fs.matching(df.sparkSession, f"{batch}/attempt=*/_SUCCESS"):
         return False
-    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-    writer.parquet(f"{batch}/attempt={uuid.uuid4().hex}")
+    df.write.parquet(f"{batch}/attempt={uuid.uuid4().hex}")
     return True
 
 
-def commit_user_batch(df: DataFrame, table: str, batch_id: int) -> bool:
-    """Commit a per-reviewer state batch, partitioned by reviewer bucket."""
-    return commit_batch(df.withColumn(BUCKET_COLUMN, user_bucket()), table, batch_id, (BUCKET_COLUMN,))
-
-
-def touched_buckets(df: DataFrame) -> list[int]:
-    """Reviewer buckets present in a batch; at most USER_BUCKETS values."""
-    return [r[0] for r in df.select(user_bucket().alias("_b")).distinct().collect()]
-
-
-def read_changelog(spark: SparkSession, table: str, schema: T.StructType,
-                   before_batch: int | None = None, buckets: list[int] | None = None) -> DataFrame:
-    """Committed rows of a changelog table.
-
-    ``before_batch`` keeps only earlier batches; ``buckets`` reads only those
-    reviewer buckets of a bucketed table. Both prune folders instead of
-    scanning them.
-    """
-    extra = [T.StructField("batch_id", T.LongType())]
-    if buckets is not None:
-        extra.append(T.StructField(BUCKET_COLUMN, T.IntegerType()))
-    full = T.StructType(list(schema.fields) + extra)
-    folders = [path for batch, path in finished_attempts(spark, table).items()
-               if before_batch is None or batch < before_batch]
+def read_changelog(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """Committed rows of a changelog table, with their ``batch_id``."""
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    folders = list(finished_attempts(spark, table).values())
     if not folders:
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).option("basePath", table).parquet(*folders).drop("attempt")
-    return df if buckets is None else df.where(F.col(BUCKET_COLUMN).isin(buckets))
+    return spark.read.schema(full).option("basePath", table).parquet(*folders).drop("attempt")
 
 
 def latest_per_key(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

@@ -102,7 +102,20 @@ def test_late_line_moves_a_first_pair(spark, scratch_dir):
         if name == "a":
             assert rows(jobs.read_first_pair_counts(spark, out)) == [("P2", "P3", 1)]
     assert rows(jobs.read_first_pair_counts(spark, out)) == [("P1", "P2", 1)]
-    assert os.path.isdir(f"{out}/first_pairs")
+
+
+def test_new_products_pair_with_earlier_ones_only_once(spark, scratch_dir):
+    # Made-up lines: the second file repeats a review of the first and adds a product of the same reviewer.
+    files = {"a": ["1,P2,U1,n,0,0,5,1,a,t", "2,P3,U1,n,0,0,5,1,a,t"], "b": ["3,P2,U1,n,0,0,5,1,a,t", "4,P1,U1,n,0,0,5,1,a,t"]}
+    src, out, ck = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    for name, values in files.items():
+        df = spark.createDataFrame([(i, name, v) for i, v in enumerate(values)],
+                                   "line_id bigint, file_name string, value string")
+        df.coalesce(1).write.parquet(f"{src}/{name}")
+        jobs.start_pair_counts(spark, f"{src}/*", out, ck).awaitTermination()
+    changes = read_changelog(spark, out, jobs.PAIR_DELTA_SCHEMA)
+    assert rows(changes.select("product_a", "product_b", "users")) == [("P1", "P2", 1), ("P1", "P3", 1), ("P2", "P3", 1)]
+    assert rows(changes.groupBy("batch_id").count().select("count")) == [(1,), (2,)]
 
 
 def test_unfinished_batches_are_written_again(spark, scratch_dir):
@@ -115,4 +128,3 @@ def test_unfinished_batches_are_written_again(spark, scratch_dir):
     assert not commit_batch(spark.range(9), table, 0)
     assert commit_batch(spark.range(1), table, 1)
     assert sorted(tuple(r) for r in read_changelog(spark, table, schema).collect()) == [(0, 0), (0, 1), (1, 0), (2, 0)]
-    assert read_changelog(spark, table, schema, before_batch=1).count() == 3
