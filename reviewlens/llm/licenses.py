@@ -72,7 +72,7 @@ def _searcher(notices: tuple[Notice, ...]):
     for piece, users in uses.items():
         automaton.add_word(piece, (len(piece), tuple(users)))
     automaton.make_automaton()
-    patterns = [regex.compile(rf"(?b)(?<![^ ])(?:{regex.escape(n.phrase, literal_spaces=True)}){{e<={n.errors}}}(?![^ ])")
+    patterns = [regex.compile(rf"(?e)(?<![^ ])(?:{regex.escape(n.phrase, literal_spaces=True)}){{e<={n.errors}}}(?![^ ])")
                 for n in notices]
     return automaton, patterns
 
@@ -114,9 +114,11 @@ def scan_text(text: bytes, exact: tuple[Notice, ...], more: tuple[Notice, ...])
     if not found:
         return len(spaced), 0, None, None, "", "", 0.0, []
     edited, places, base, labels, score = {}, [], set(), set(), 0.0
+    first = before = 0
     for k, start, end, edits in sorted(found, key=lambda f: (f[1], f[2], f[0])):
         notice = notices[k]
-        first, last = words.count(" ", 0, start), words.count(" ", 0, end)
+        first += words.count(" ", before, start)
+        last, before = first + words.count(" ", start, end), start
         if edits == 0 and k < len(exact):
             places.append(first)
             base.add(notice.label)

@@ -84,6 +84,15 @@ def test_misspelt_notices_are_found(text, label, edits):  # misspelt on purpose
     assert 0 < score < 1 and min(m["edits"] for m in matches) == edits
 
 
+@pytest.mark.parametrize(("notice", "edits"), [("apachx license", 1), ("gnu general publik license", 1), ("mit license", 0)])
+def test_every_place_in_a_long_text_is_found(notice, edits):  # misspelt on purpose
+    text = f"{notice} or ".encode() * 20_000
+    *_, matches = licenses.scan_text(text, licenses.EXACT_NOTICES, licenses.MORE_NOTICES)
+    step = len(notice.split()) + 1
+    assert [m["first_word"] for m in matches] == list(range(0, 20_000 * step, step))
+    assert {m["edits"] for m in matches} == {edits}
+
+
 def test_quality_finds_junk_in_held_out_texts(spark):
     # Made-up prose against made-up junk: shouting, symbols and one repeated word.
     rng = np.random.default_rng(4)
