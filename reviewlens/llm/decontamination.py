@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.hashing import ALPHANUMERIC, split_words, text_chunks, word_windows
+from reviewlens.llm.storage import stored
 
 WINDOW = 13
 # A document is contaminated when at least one in so many of its words is hit.
@@ -150,6 +151,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
         block = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k) if passes > 1 else items
         suffixes = benchmark_suffixes([(r.item, r.text.encode()) for r in block.toLocalIterator()], window)
         part = slim.mapInArrow(_matches(suffixes), MATCH_SCHEMA)
+        if passes > 1:
+            part = stored(part)  # so that only one pass's suffixes are held at a time
         found = part if found is None else found.unionByName(part)
     return found
 
