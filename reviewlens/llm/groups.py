@@ -20,15 +20,20 @@ from reviewlens.llm.storage import stored
 ARROW_TYPES = {"long": pa.int64(), "double": pa.float64(), "binary": pa.binary()}
 
 
-def deal_to_tasks(members: DataFrame, group: str, member: str, block_rows: int) -> DataFrame:
+def deal_to_tasks(members: DataFrame, group: str, member: str, block_rows: int, weight: str | None = None,
+                  block_weight: int = 1) -> DataFrame:
     """``members`` with the columns ``task, block, home``; groups of one are left out.
 
     A group of up to ``block_rows`` is one task. A larger one is cut into blocks
     by a hash of ``member``, and there is a task for every two blocks. Two
     members of one block meet in several tasks, but in only one with ``home`` set.
+    With a ``weight`` column, blocks also hold about ``block_weight`` of it at most.
     """
-    sizes = (members.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-             .select(F.col(group).alias("_group"), F.ceil(F.col("_n") / block_rows).alias("_blocks")))
+    blocks = F.count(F.lit(1)) / block_rows
+    if weight:
+        blocks = F.greatest(blocks, F.sum(weight) / block_weight)
+    sizes = (members.groupBy(group).agg(F.count(F.lit(1)).alias("_n"), F.ceil(blocks).alias("_blocks"))
+             .where(F.col("_n") > 1).withColumnRenamed(group, "_group"))
     own = F.pmod(F.xxhash64(member, F.lit("block")), F.col("_blocks"))
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1), lambda b: b != F.col("_own"))
     return (members.join(sizes, F.col(group) == F.col("_group")).withColumn("_own", own)

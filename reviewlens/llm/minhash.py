@@ -30,6 +30,8 @@ SIGNATURE = BANDS * BAND_ROWS
 # Signatures may fall short of the wanted similarity by this much (over four standard deviations).
 TOLERANCE = 0.15
 BLOCK_ROWS = 2048
+# Full sets are larger than signatures, so their blocks are bounded by shingles too.
+BLOCK_SHINGLES = 2_000_000
 # Shingles whose permutations are held at once.
 SLICE = 50_000
 
@@ -161,8 +163,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     families = stored(connect(alike).select(F.col("node").alias("doc_id"), F.col("root").alias("family")))
     sets = (texts.join(families.select("doc_id"), "doc_id", "left_semi")
             .mapInArrow(_shingle_sets(shingle_words), "doc_id long, shingles binary"))
-    links = by_task(deal_to_tasks(families, "family", "doc_id", BLOCK_ROWS).join(sets, "doc_id"),
-                    _similar_sets(similarity_percent), ("a", "b"))
+    meeting = deal_to_tasks(families.join(members.select("doc_id", "n_shingles"), "doc_id"), "family", "doc_id",
+                            BLOCK_ROWS, "n_shingles", BLOCK_SHINGLES).select("doc_id", "task")
+    links = by_task(meeting.join(sets, "doc_id"), _similar_sets(similarity_percent), ("a", "b"))
     roots = connect(links).select(F.col("node").alias("first_id"), "root")
     joined = classes.join(roots, "first_id", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("root", "first_id").alias("_root"))

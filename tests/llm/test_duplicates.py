@@ -36,8 +36,9 @@ def test_near_duplicates_match_plain_comparison(documents, texts, width):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
-def test_near_duplicates_in_blocks(documents, texts, monkeypatch):
-    monkeypatch.setattr(minhash, "BLOCK_ROWS", 4)
+@pytest.mark.parametrize(("limit", "value"), [("BLOCK_ROWS", 4), ("BLOCK_SHINGLES", 100)])
+def test_near_duplicates_in_blocks(documents, texts, monkeypatch, limit, value):
+    monkeypatch.setattr(minhash, limit, value)
     rows = minhash.near_duplicates(documents, 4).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain.near_duplicates(texts, 4)
 
