@@ -214,7 +214,9 @@ def repeated_suffixes(dealt: DataFrame) -> DataFrame:
     either = both.groupBy("token_a").agg((F.min("_low") < F.max("_high")).alias("_same_a"),
                                          (F.count(F.lit(1)) > 1).alias("_mixed"))
     repeated = (F.col("_low") < F.col("_high")) | (F.col("level") >= REPEATED)
-    found = (F.when(repeated & F.col("_mixed"), COUNTERPART).when(repeated, REPEATED)
+    # Another kind with the same first token is at an edge too, or beside this suffix inside its bucket.
+    others = F.col("_mixed") | (F.col("level") == UNDECIDED)
+    found = (F.when(repeated & others, COUNTERPART).when(repeated, REPEATED)
              .when(F.col("_same_a"), UNDECIDED).otherwise(0).cast("long"))
     across = (edges.join(both, ["token_a", "token_b"]).join(either, "token_a")
               .withColumn("level", F.greatest("level", found)))

@@ -22,6 +22,23 @@ def test_repeats_across_many_buckets(documents, texts, monkeypatch):
     assert found == plain.repeats(texts, 60)
 
 
+def test_repeats_whose_copies_lie_in_neighbouring_buckets(spark, monkeypatch):
+    # Invented texts: two copies of a passage and a third text with only part of it. With so many
+    # buckets every run is a splitter, so copies are often dealt to different buckets.
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 40)
+    rng = random.Random(4)
+    letters = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    texts = []
+    for _ in range(40):
+        passage = letters(90)
+        texts += [letters(20) + passage + letters(20), letters(20) + passage + letters(20), letters(20) + passage[:70] + letters(20)]
+    texts = dict(enumerate(texts))
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256)
+             for r in repeats.remove_repeats(documents, 60).collect()}
+    assert found == plain.repeats(texts, 60)
+
+
 def test_multikey_quicksort_orders_by_both_tokens():
     rng = np.random.default_rng(0)
     a, b = rng.integers(0, 9, 500).astype(np.uint64), rng.integers(0, 9, 500).astype(np.uint32)
