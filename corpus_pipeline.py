@@ -19,28 +19,47 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return quality.keep_good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """The documents as a stored table of ``key`` and ``row``; every row has a key of its own.
+
+    Rows may be repeated or have no doc_id, so doc_id cannot tell them apart.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near-duplicates."""
-    kept = minhash.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of every group of near-duplicates: the one with the smallest doc_id.
+
+    Repeated rows are near-duplicates too. A null doc_id comes after all others.
+    """
+    rows = _with_keys(docs)
+    groups = minhash.near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    named = groups.select(F.col("doc_id").alias("key"), "component_id").join(rows.select("key", "row.doc_id"), "key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"]
+    kept = named.groupBy("component_id").agg(first.alias("key"))
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without too much benchmark text."""
-    found = decontamination.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti")
+    """Documents without too much benchmark text; each row is judged by its own text."""
+    rows = _with_keys(docs)
+    found = decontamination.contamination(rows.select(F.col("key").alias("doc_id"), "row.text"),
+                                          spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated, or left out, so that sources meet their targets.
 
     A document that the mix takes in part counts as whole from half of it on.
+    Repeated rows are documents of their own.
     """
-    mix = mixing.mix_documents(docs)
+    rows = _with_keys(docs)
+    mix = mixing.mix_documents(rows.select("key", F.coalesce("row.doc_id", "key").alias("doc_id"), "row.source", "row.text"),
+                               carry=("key",))
     copies = F.sequence(F.lit(1), F.round(F.col("taken") / F.col("size")).cast("int"))
-    taken = mix.where("2 * taken >= size AND size > 0").select("doc_id", copies.alias("copies"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(taken, "doc_id")
-    return rows.select("row", F.explode("copies")).select("row.*")
+    taken = mix.where("2 * taken >= size AND size > 0").select("key", copies.alias("copies"))
+    return rows.join(taken, "key").select("row", F.explode("copies")).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ then repeated whole, plus one seeded fraction of the source, to meet the target.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,17 +83,19 @@ def take_repetitions(documents: DataFrame, seed: int = 0) -> DataFrame:
             .drop("_order", "_part", "_whole", "_rest", "_s", "_p", "_before", "_inside"))
 
 
-def mix_documents(documents: DataFrame, max_epochs: float = MAX_EPOCHS, seed: int = 0) -> DataFrame:
-    """One row per document: doc_id, size, source_size, target, taken.
+def mix_documents(documents: DataFrame, max_epochs: float = MAX_EPOCHS, seed: int = 0,
+                  carry: Sequence[str] = ()) -> DataFrame:
+    """One row per document: doc_id, size, source_size, target, taken, source and the columns in ``carry``.
 
     Null and blank texts have size 0 and are never taken. A null source is a
     source of its own. An empty table gives no rows; other columns are ignored.
     """
-    sized = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    sized = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), *carry))
     sources = water_fill(cyclic_weights(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), max_epochs)
     targets = sources.select(F.col("source").alias("_source"), "source_size", "target")
     with_targets = sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    return take_repetitions(with_targets, seed).select("doc_id", "size", "source_size", "target", "taken", "source")
+    return take_repetitions(with_targets, seed).select("doc_id", "size", "source_size", "target", "taken", "source",
+                                                          *carry)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

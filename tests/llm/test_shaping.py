@@ -117,3 +117,14 @@ def test_every_pipeline_stage_keeps_columns_and_takes_effect(spark, documents, t
         if name == "near_duplicates":
             assert n == len({c for _, c in plain.near_duplicates(texts, 5).values()})
         assert stage(spark, documents.limit(0), str(tmp_path)).count() == 0, name
+
+
+def test_pipeline_stages_tell_repeated_rows_and_null_ids_apart(spark, tmp_path):
+    # Invented texts: one document three times, two without a doc_id (one text), and a single one.
+    a, b, c = (" ".join(f"{name}{k}" for k in range(40)) for name in "abc")
+    rows = [(1, a, "s")] * 3 + [(None, b, "s")] * 2 + [(2, c, "s")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    spark.createDataFrame([(1, b)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = {name: sorted(r.text for r in stage(spark, table, str(tmp_path)).collect())
+             for name, stage in corpus_pipeline.STAGES if name not in ("quality", "shards")}
+    assert found == {"near_duplicates": [a, b, c], "decontamination": [a, a, a, c], "mix": [a, a, a, b, b, c]}
