@@ -5,8 +5,8 @@ product and how much kinder the reviewer is than usual, plus how far the
 reviewer's scores of related products lie from such an estimate. Products are
 related when reviewers of both are surprised by both in the same way, or in
 opposite ways. Candidates are the products most related to what the reviewer
-knows, and the best ones overall for those who know little, so reviewers and
-products are never all paired.
+knows, and as many of the best ones overall as can still be among the
+reviewer's first, so reviewers and products are never all paired.
 """
 
 from __future__ import annotations
@@ -33,7 +33,10 @@ def _written(df: DataFrame) -> DataFrame:
 
 
 def related_products(surprises: DataFrame, k: int) -> DataFrame:
-    """For every product, the k others whose surprises go most with or against its own: product_id, other_id, relation."""
+    """For every product, the k others whose surprises go most with its own and the k that go most against it.
+
+    Columns: product_id, other_id, relation.
+    """
     def total(a: str, b: str) -> Column:
         return F.sum(F.col(f"surprise_{a}") * F.col(f"surprise_{b}"))
 
@@ -41,10 +44,22 @@ def related_products(surprises: DataFrame, k: int) -> DataFrame:
              .agg((total("a", "b") / (F.sqrt(total("a", "a") * total("b", "b")) + 1)).alias("relation")))
     ways = [pairs.select(F.col(a).alias("product_id"), F.col(b).alias("other_id"), F.round("relation", 6).alias("relation"))
             for a, b in (("product_a", "product_b"), ("product_b", "product_a"))]
-    order = Window.partitionBy("product_id").orderBy(F.abs("relation").desc(), "other_id")
+    order = Window.partitionBy("product_id", F.col("relation") > 0).orderBy(F.abs("relation").desc(), "other_id")
     return ways[0].unionByName(ways[1]).withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k).drop("_rank")
 
 
+def _places(quality: DataFrame) -> DataFrame:
+    """product_id and its place among all products, 1 for the best; no task ranks them all."""
+    order = [F.round("better", 6).desc(), F.col("product_id")]
+    parts = _written(quality.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (parts.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+               .select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))
+    inside = F.row_number().over(Window.partitionBy("part").orderBy(*order))
+    return parts.withColumn("inside", inside).join(offsets, "part").select(
+        "product_id", (F.col("before") + F.col("inside")).alias("place"))
+
+
 def recommend_products(reviews: DataFrame, k: int = 10, related: int = RELATED_PRODUCTS) -> DataFrame:
     """Up to ``k`` products per reviewer: user_id, rank, product_id, expected_score (1 to 5).
 
@@ -71,14 +86,17 @@ def recommend_products(reviews: DataFrame, k: int = 10, related: int = RELATED_P
         F.collect_list(F.struct(F.col("other_id").alias("product_id"), "relation")).alias("near"))
     votes = (join_per_key(surprises, near, "product_id", ["user_id"], products.select("product_id", "n"))
              .select("user_id", "surprise", F.inline("near")))
-    best = [r.product_id for r in quality.orderBy(F.round("better", 6).desc(), "product_id").limit(k).collect()]
-    overall = known.select("user_id").distinct().select(
-        "user_id", F.lit(0.0).alias("surprise"), F.explode(F.array(*map(F.lit, best)).cast("array<string>")).alias("product_id"),
-        F.lit(0.0).alias("relation"))
-
-    candidates = _written(votes.unionByName(overall).groupBy("user_id", "product_id")
-                  .agg((F.sum(F.col("relation") * F.col("surprise")) / (F.sum(F.abs("relation")) + 1)).alias("taste"))
-                  .join(known, ["user_id", "product_id"], "left_anti"))
+    personal = _written(votes.groupBy("user_id", "product_id").agg(
+        (F.sum(F.col("relation") * F.col("surprise")) / (F.sum(F.abs("relation")) + 1)).alias("taste")))
+    # Known products and those that taste puts lower leave their places to the next best ones.
+    skipped = personal.where(F.round("taste", 6) < 0).select("user_id")
+    reach = known.select("user_id").unionByName(skipped).groupBy("user_id").agg((F.count(F.lit(1)) + k).alias("reach"))
+    wanted = reach.select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), "reach")).alias("place"))
+    overall = (join_per_key(wanted, _written(_places(quality)), "place", ["user_id"])
+               .select("user_id", "product_id", F.lit(0.0).alias("taste")))
+
+    candidates = _written(personal.unionByName(overall).groupBy("user_id", "product_id").agg(F.sum("taste").alias("taste"))
+                          .join(known, ["user_id", "product_id"], "left_anti"))
     complete = join_per_key(join_per_key(candidates, quality, "product_id", ["user_id"], how="left"),
                             kindness, "user_id", ["product_id"], how="left")
     expected = mean + F.coalesce("better", F.lit(0.0)) + F.coalesce("kinder", F.lit(0.0)) + F.col("taste")

@@ -9,13 +9,14 @@ WITH known AS (SELECT DISTINCT user_id, product_id FROM review_rows WHERE produc
 , near AS (SELECT a.product_id AS a, b.product_id AS b,
                   round(sum(a.surprise * b.surprise) / (sqrt(sum(a.surprise ** 2) * sum(b.surprise ** 2)) + 1), 6) AS relation
            FROM x a JOIN x b ON a.user_id = b.user_id AND a.product_id <> b.product_id GROUP BY 1, 2
-           QUALIFY row_number() OVER (PARTITION BY a.product_id ORDER BY abs(relation) DESC, b.product_id) <= 20)
-, votes AS (
-    SELECT user_id, b AS product_id, relation, surprise FROM x JOIN near ON a = product_id
-    UNION ALL
-    SELECT user_id, product_id, 0, 0 FROM (SELECT DISTINCT user_id FROM known),
-           (SELECT product_id FROM p ORDER BY round(better, 6) DESC, product_id LIMIT 10))
-, t AS (SELECT user_id, product_id, sum(relation * surprise) / (sum(abs(relation)) + 1) AS taste FROM votes GROUP BY 1, 2)
+           QUALIFY row_number() OVER (PARTITION BY a.product_id, relation > 0 ORDER BY abs(relation) DESC, b.product_id) <= 20)
+, votes AS (SELECT user_id, b AS product_id, sum(relation * surprise) / (sum(abs(relation)) + 1) AS taste
+            FROM x JOIN near ON a = product_id GROUP BY 1, 2)
+, reaches AS (SELECT user_id, count(*) + 10 AS reach
+              FROM (SELECT user_id FROM known UNION ALL SELECT user_id FROM votes WHERE round(taste, 6) < 0) GROUP BY 1)
+, places AS (SELECT product_id, row_number() OVER (ORDER BY round(better, 6) DESC, product_id) AS place FROM p)
+, t AS (SELECT user_id, product_id, sum(taste) AS taste
+        FROM (SELECT * FROM votes UNION ALL SELECT user_id, product_id, 0 FROM reaches JOIN places ON place <= reach) GROUP BY 1, 2)
 , e AS (SELECT user_id, product_id, round(mean + coalesce(better, 0) + coalesce(kinder, 0) + taste, 6) AS expected
         FROM t ANTI JOIN known USING (user_id, product_id) LEFT JOIN p USING (product_id) LEFT JOIN u USING (user_id), m)
 , r AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY expected DESC, product_id) AS INTEGER) AS rank FROM e)

@@ -51,6 +51,22 @@ def test_recommendations_follow_taste_and_skip_known_products(spark):
     assert recommendations.recommend_products(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_recommendations_go_on_after_known_products(spark):
+    # Made-up reviews: each product has one fan of its own; one reviewer knows the ten best, without a score.
+    rows = [(p, f"p{p:02}", f"fan{p:02}", 0, 0, 5 if p < 12 else 4, DAY_2010, "s") for p in range(14)]
+    rows += [(100 + p, f"p{p:02}", "expert", 0, 0, None, DAY_2010, "s") for p in range(10)]
+    found = recommendations.recommend_products(spark.createDataFrame(rows, SCHEMA)).collect()
+    named = lambda user: [r.product_id for r in sorted(found, key=lambda r: r.rank) if r.user_id == user]
+    assert named("fan00") == [f"p{p:02}" for p in range(1, 11)]
+    assert named("expert") == ["p10", "p11", "p12", "p13"]
+
+
+def test_opposite_products_do_not_push_out_similar_ones(spark):
+    rows = [("u", "p", 2.0), ("u", "opposite", -2.0), ("v", "p", 1.0), ("v", "similar", 1.0)]
+    found = recommendations.related_products(spark.createDataFrame(rows, "user_id string, product_id string, surprise double"), 1)
+    assert {r.other_id for r in found.where("product_id = 'p'").collect()} == {"opposite", "similar"}
+
+
 def test_late_lines(spark):
     line = "1,p,u,n,0,0,5,2010-01-31,s,t"
     table = spark.createDataFrame([(1, "incoming/2011/02/f.csv", line), (2, "incoming/2011/01/f.csv", line),
