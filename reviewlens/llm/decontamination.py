@@ -3,7 +3,8 @@
 Every shard of documents gets a suffix array over its words. A benchmark item is
 cut into its suffixes, and each is binary-searched in every shard's array. Two
 places match when a whole window of words is equal (13 words, or the whole item
-when it is shorter); neighbouring matches join to the longest verbatim match.
+when it is shorter). Matches that go on along the same item join to the longest
+verbatim match. The arrays are ordered by the hashes of windows, not by the words.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ WORDS_PER_HIT = 20
 # Benchmark text that one pass over the corpus searches for; larger benchmarks take several passes.
 PASS_BYTES = 32 << 20
 
-MATCH_SCHEMA = "doc_id long, n_words long, firsts array<long>, lasts array<long>, items array<string>"
+MATCH_SCHEMA = "doc_id long, n_words long, firsts array<long>, lasts array<long>, items array<string>, item_firsts array<long>"
 
 
 @dataclass
@@ -36,29 +37,31 @@ class Suffixes:
     width: int
     leading: np.ndarray  # sorted distinct hashes of the first words of the suffixes
     windows: np.ndarray  # sorted hashes of the leading windows
-    items: np.ndarray    # item of each window
+    items: np.ndarray    # number of each window's item
+    places: np.ndarray   # first word of each window in its item
 
 
 # Corpus suffixes are ordered only among those that begin like some benchmark suffix.
 LEADING_WORDS = 2
 
 
-def benchmark_suffixes(items: list[tuple[str, bytes]], window: int = WINDOW) -> list[Suffixes]:
-    """The suffixes of all items, grouped by window length. Items without words have none."""
-    names = np.array([name for name, _ in items], object)
-    words = split_words([text for _, text in items], ALPHANUMERIC)
+def benchmark_suffixes(items: list[bytes], window: int = WINDOW) -> list[Suffixes]:
+    """The suffixes of all item texts, grouped by window length. Items without words have none."""
+    words = split_words(items, ALPHANUMERIC)
     lengths = np.minimum(np.diff(words.first), window)
     found = []
     for width in np.unique(lengths[lengths > 0]):
-        hashes, owners, leading = [], [], []
+        hashes, owners, places, leading = [], [], [], []
         for i in np.flatnonzero(lengths == width):
             own = word_windows(words.of_text(i), width)
             hashes.append(own)
             owners.append(np.full(len(own), i))
+            places.append(np.arange(len(own)))
             leading.append(word_windows(words.of_text(i), min(width, LEADING_WORDS))[:len(own)])
-        hashes, owners = np.concatenate(hashes), np.concatenate(owners)
+        hashes, owners, places = np.concatenate(hashes), np.concatenate(owners), np.concatenate(places)
         order = np.argsort(hashes, kind="stable")
-        found.append(Suffixes(int(width), np.unique(np.concatenate(leading)), hashes[order], names[owners[order]]))
+        found.append(Suffixes(int(width), np.unique(np.concatenate(leading)), hashes[order], owners[order],
+                              places[order]))
     return found
 
 
@@ -98,48 +101,57 @@ def union_spans(firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.n
     return firsts[new], lasts[np.append(np.flatnonzero(new)[1:] - 1, len(lasts) - 1)] if len(lasts) else lasts
 
 
-def _matches(suffixes: list[Suffixes]):
+def longest_matches(start: np.ndarray, text: np.ndarray, item: np.ndarray, place: np.ndarray,
+                    width: int) -> tuple[np.ndarray, ...]:
+    """Equal windows joined to longest matches: first word, end, text, item, and first word in the item.
+
+    Windows belong together when they follow each other in both the text and the item.
+    """
+    order = np.lexsort((start, start - place, item, text))
+    start, text, item, place = start[order], text[order], item[order], place[order]
+    new = np.ones(len(start), bool)
+    new[1:] = ((np.diff(start) != 1) | (np.diff(place) != 1) | (np.diff(item) != 0) | (np.diff(text) != 0))
+    last = np.append(new[1:], True)[:len(start)]
+    return start[new], start[last] + width, text[new], item[new], place[new]
+
+
+def _matches(suffixes: list[Suffixes], names: list[str]):
+    names = np.array(names, object)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_pylist()
-            rows = []
-            for first, texts in text_chunks(batch):
+            ids = batch.column("doc_id")
+            for row, texts in text_chunks(batch):
                 words = split_words(texts, ALPHANUMERIC)
-                starts, ends, names = [], [], []
+                found = [(np.zeros(0, np.int64),) * 5]
                 for kind in suffixes:
                     at, which = search_shard(words.hashes, kind)
                     text = np.searchsorted(words.first, at, "right") - 1
                     inside = at + kind.width <= words.first[text + 1]  # not across two documents
-                    starts.append(at[inside])
-                    ends.append(at[inside] + kind.width)
-                    names.append(kind.items[which[inside]])
-                start = np.concatenate(starts) if starts else np.zeros(0, np.int64)
-                end = np.concatenate(ends) if ends else start
-                name = np.concatenate(names) if names else start
-                order = np.argsort(start, kind="stable")
-                start, end, name = start[order], end[order], name[order]
-                bounds = np.searchsorted(start, words.first)
-                for i in range(len(texts)):
-                    own = slice(bounds[i], bounds[i + 1])
-                    low, high = union_spans(start[own] - words.first[i], end[own] - words.first[i])
-                    rows.append((ids[first + i], int(words.first[i + 1] - words.first[i]), low.tolist(), high.tolist(),
-                                 sorted(set(name[own]))))
-            columns = list(zip(*rows)) or [[]] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                 pa.array(columns[2], pa.list_(pa.int64())), pa.array(columns[3], pa.list_(pa.int64())),
-                 pa.array(columns[4], pa.list_(pa.string()))],
-                ["doc_id", "n_words", "firsts", "lasts", "items"])
+                    which = which[inside]
+                    found.append(longest_matches(at[inside], text[inside], kind.items[which], kind.places[which], kind.width))
+                start, end, text, item, place = (np.concatenate(c) for c in zip(*found))
+                order = np.lexsort((place, item, end, start))
+                start, end, text, item, place = (c[order] for c in (start, end, text, item, place))
+                bounds = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32())
+                lists = [pa.ListArray.from_arrays(bounds, pa.array(values, of)) for values, of in (
+                    (start - words.first[text], pa.int64()), (end - words.first[text], pa.int64()),
+                    (names[item], pa.string()), (place, pa.int64()))]
+                yield pa.RecordBatch.from_arrays(
+                    [ids.slice(row, len(texts)), pa.array(np.diff(words.first), pa.int64()), *lists],
+                    ["doc_id", "n_words", "firsts", "lasts", "items", "item_firsts"])
     return search
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                       pass_bytes: int = PASS_BYTES) -> DataFrame:
-    """Per document and pass: doc_id, n_words, matched word spans (firsts, lasts) and items.
+    """Per document and pass: doc_id, n_words and its longest verbatim matches of at least a window.
 
+    A match has an entry in each of four arrays: its first word and its end
+    (``firsts, lasts``), its item, and its first word there (``item_firsts``).
     Items are searched in blocks of about ``pass_bytes``, so memory does not
     depend on the benchmark's size. Null and wordless texts match nothing;
-    without a benchmark every document has one row without spans.
+    without a benchmark every document has one row without matches.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"),
                              F.coalesce(F.col("text"), F.lit("")).alias("text"))
@@ -149,8 +161,11 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
     found = None
     for k in range(passes):
         block = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k) if passes > 1 else items
-        suffixes = benchmark_suffixes([(r.item, r.text.encode()) for r in block.toLocalIterator()], window)
-        part = slim.mapInArrow(_matches(suffixes), MATCH_SCHEMA)
+        names, bodies = [], []
+        for item in block.toLocalIterator():
+            names.append(item.item)
+            bodies.append(item.text.encode())
+        part = slim.mapInArrow(_matches(benchmark_suffixes(bodies, window), names), MATCH_SCHEMA)
         if passes > 1:
             part = stored(part)  # so that only one pass's suffixes are held at a time
         found = part if found is None else found.unionByName(part)

@@ -57,6 +57,17 @@ def test_contamination_matches_plain_search(spark, documents, texts):
     assert len(clean) == len(texts) and not any(r.contaminated for r in clean)
 
 
+def test_matches_are_verbatim_and_tell_their_place_in_the_item(spark):
+    # Invented texts: two distant parts of one item touch, followed by part of another item.
+    one, two = [[f"{name}{k}" for k in range(80)] for name in ("one", "two")]
+    text = " ".join(["before", *one[40:60], *one[5:25], *two[:15], "after"])
+    documents = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(one)), (2, " ".join(two))], "item_id long, text string")
+    found = decontamination.benchmark_matches(documents, benchmark).first()
+    assert list(zip(found.firsts, found.lasts, found.items, found.item_firsts)) == [
+        (1, 21, "1", 40), (21, 41, "1", 5), (41, 56, "2", 0)]
+
+
 def benchmark_rows(matches):
     hit = {}
     for r in matches.collect():
