@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+@pytest.fixture(scope="session")
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -30,18 +31,18 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sf001():
-    return os.path.join(data_root(), "sf0.01")
+def sf001(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def sf0001():
-    return os.path.join(data_root(), "sf0.001")
+def sf0001(data_root):
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def odd():
-    return os.path.join(data_root(), "odd")
+def odd(data_root):
+    return os.path.join(data_root, "odd")
 
 
 @pytest.fixture()
