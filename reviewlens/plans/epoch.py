@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.dates import epoch_year, in_int32_range, seconds_in_years
 from reviewlens.functions.numbers import parse_int32
-from reviewlens.operators.filters import filter_required_fields
+from reviewlens.operators.filters import filter_required_fields, project_review_fields
 from reviewlens.operators.pairs import common_users_per_pair, user_product_pairs
 from reviewlens.operators.scores import mean_score_by
 from reviewlens.operators.words import top_k_by_count, word_counts_by_year as count_words, words_by_year
 from reviewlens.plans.tables import EPOCH_LINES, epoch_lines, table_path
 from reviewlens.session import fresh_work_dir
 from reviewlens.sources import fs
-from reviewlens.sources.ingest import EPOCH, ingest, parse_lines, quarantine_lines
+from reviewlens.sources.ingest import EPOCH, ingest, parse_lines, quarantine_lines, read_ingested
 from reviewlens.sources.lines import split_fields, well_formed
 from reviewlens.sources.reports import read_pair_users, write_pair_users, write_sorted_text
 
@@ -33,8 +33,9 @@ from reviewlens.sources.reports import read_pair_users, write_pair_users, write_
 def dated_summaries(reviews: DataFrame, min_year: int = 1999, tz: str = "UTC") -> DataFrame:
     """(year, summary) of reviews with a non-empty summary and a 32-bit time from ``min_year`` on."""
     t = F.col("review_time")
-    kept = reviews.where(F.col("summary").isNotNull() & (F.col("summary") != "")
-                         & in_int32_range(t) & seconds_in_years(t, min_year, None, tz))
+    fields = project_review_fields(reviews, "words")
+    kept = fields.where(F.col("summary").isNotNull() & (F.col("summary") != "")
+                        & in_int32_range(t) & seconds_in_years(t, min_year, None, tz))
     return kept.select(epoch_year(t, tz).alias("year"), "summary")
 
 
@@ -53,9 +54,10 @@ def yearly_mean_scores(reviews: DataFrame, first_year: int = 2003, last_year: in
                        tz: str = "UTC") -> DataFrame:
     """Mean score per product and year for usable scores in the year range."""
     t = F.col("review_time")
-    kept = reviews.where(F.col("product_id").isNotNull() & (F.col("product_id") != "")
-                         & F.col("score").isNotNull() & (F.col("score") >= 0)
-                         & in_int32_range(t) & seconds_in_years(t, first_year, last_year, tz))
+    fields = project_review_fields(reviews, "scores")
+    kept = fields.where(F.col("product_id").isNotNull() & (F.col("product_id") != "")
+                        & F.col("score").isNotNull() & (F.col("score") >= 0)
+                        & in_int32_range(t) & seconds_in_years(t, first_year, last_year, tz))
     dated = kept.select("product_id", epoch_year(t, tz).alias("year"), "score")
     return mean_score_by(dated, ["product_id", "year"]).select(
         "product_id", F.col("year").cast("int"), "avg_score")
@@ -63,7 +65,7 @@ def yearly_mean_scores(reviews: DataFrame, first_year: int = 2003, last_year: in
 
 def pair_common_users(reviews: DataFrame, min_users: int = 1) -> DataFrame:
     """Distinct shared reviewers per product pair (product_a < product_b)."""
-    return common_users_per_pair(filter_required_fields(reviews), min_users)
+    return common_users_per_pair(filter_required_fields(project_review_fields(reviews, "pairs")), min_users)
 
 
 def stageable_reviews(reviews: DataFrame) -> DataFrame:
@@ -93,8 +95,9 @@ def malformed_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the epoch ingest job into a fresh folder and return its typed rows."""
-    out = ingest(spark, table_path(tables_dir, EPOCH_LINES), fresh_work_dir(spark, "ingest"), EPOCH)
-    return spark.read.parquet(out["reviews"])
+    out = fresh_work_dir(spark, "ingest")
+    ingest(spark, table_path(tables_dir, EPOCH_LINES), out, EPOCH)
+    return read_ingested(spark, out)
 
 
 def review_epoch_years(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:

@@ -82,11 +82,12 @@ def late_lines(lines: DataFrame, feed: str, more_than_months: int = 12) -> DataF
     else:
         digits = F.get(F.split("time", "-", -1), 1)
         month = F.when(digits.rlike(r"\A[0-9]+\z"), digits.try_cast("int"))
-        reviewed = F.when(month.between(1, 12), iso_year_strict("time") * 12 + month)
+        reviewed = F.when(month.between(1, 12), iso_year_strict("time").cast("long") * 12 + month)
     folder = [F.regexp_extract("file_name", r"\Aincoming/([0-9]{4})/([0-9]{2})/", k).try_cast("int") for k in (1, 2)]
     return (fields.select(F.lit(feed).alias("feed"), "line_id", "file_name", "value",
-                          (folder[0] * 12 + folder[1] - reviewed).cast("int").alias("delay_months"))
-            .where(F.col("delay_months") > more_than_months))
+                          (folder[0] * 12 + folder[1] - reviewed).alias("delay_months"))
+            .where(F.col("delay_months") > more_than_months)
+            .withColumn("delay_months", F.col("delay_months").cast("int")))
 
 
 def helpfulness_share_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from reviewlens.operators.scores import mean_score_by, nest_history
 from reviewlens.operators.words import top_k_by_label
 from reviewlens.plans.tables import ISO_LINES, iso_lines, table_path
 from reviewlens.session import fresh_work_dir
-from reviewlens.sources.ingest import ISO, ingest
+from reviewlens.sources.ingest import ISO, ingest, read_ingested
 from reviewlens.sources.lines import at_least_fields, split_fields, well_formed
 
 # DataFrame-level steps ------------------------------------------------------
@@ -81,8 +81,9 @@ def review_iso_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_iso_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the ISO ingest job into a fresh folder and return its typed rows."""
-    out = ingest(spark, table_path(tables_dir, ISO_LINES), fresh_work_dir(spark, "iso-ingest"), ISO)
-    return spark.read.parquet(out["reviews"])
+    out = fresh_work_dir(spark, "iso-ingest")
+    ingest(spark, table_path(tables_dir, ISO_LINES), out, ISO)
+    return read_ingested(spark, out)
 
 
 def leading_word_counts_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ exactly one of the two outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.numbers import parse_int32, parse_int64
@@ -19,48 +19,41 @@ from reviewlens.sources.lines import FIELD_COUNT, read_lines, split_fields, well
 EPOCH = "epoch"
 ISO = "iso"
 
+REVIEWS = "reviews"
+QUARANTINE = "quarantine"
+QUARANTINE_COLUMNS = ("file_name", "value", "n_fields")
 
-def parse_epoch_fields(fields: DataFrame) -> DataFrame:
-    """Typed rows of ten-field epoch lines; bad numbers become NULL."""
-    return well_formed(fields).select(
-        "line_id",
-        parse_int64("id").alias("review_id"),
-        "product_id",
-        "user_id",
-        "profile_name",
-        parse_int32("helpfulness_numerator").alias("helpfulness_numerator"),
-        parse_int32("helpfulness_denominator").alias("helpfulness_denominator"),
-        parse_int32("score").alias("score"),
-        parse_int32("time").alias("review_time"),
-        "summary",
-        "text",
-    )
 
+def typed_columns(dialect: str) -> list[Column]:
+    """The ten typed columns of a split line; bad numbers become NULL.
 
-def parse_iso_fields(fields: DataFrame) -> DataFrame:
-    """Typed rows of ten-field ISO lines; the date stays text, the score is stripped."""
-    return well_formed(fields).select(
-        "line_id",
+    ISO lines keep their date as text, and their score is stripped.
+    """
+    if dialect not in (EPOCH, ISO):
+        raise ValueError(f"unknown dialect {dialect!r}; expected {EPOCH!r} or {ISO!r}")
+    time = parse_int32("time").alias("review_time") if dialect == EPOCH else F.col("time").alias("review_date")
+    return [
         parse_int64("id").alias("review_id"),
-        "product_id",
-        "user_id",
-        "profile_name",
+        F.col("product_id"),
+        F.col("user_id"),
+        F.col("profile_name"),
         parse_int32("helpfulness_numerator").alias("helpfulness_numerator"),
         parse_int32("helpfulness_denominator").alias("helpfulness_denominator"),
-        parse_int32("score", strip=True).alias("score"),
-        F.col("time").alias("review_date"),
-        "summary",
-        "text",
-    )
+        parse_int32("score", strip=dialect == ISO).alias("score"),
+        time,
+        F.col("summary"),
+        F.col("text"),
+    ]
+
+
+def parse_epoch_fields(fields: DataFrame) -> DataFrame:
+    """Typed rows of ten-field epoch lines."""
+    return well_formed(fields).select("line_id", *typed_columns(EPOCH))
 
 
 def parse_lines(lines: DataFrame, dialect: str = EPOCH) -> DataFrame:
-    fields = split_fields(lines)
-    if dialect == EPOCH:
-        return parse_epoch_fields(fields)
-    if dialect == ISO:
-        return parse_iso_fields(fields)
-    raise ValueError(f"unknown dialect {dialect!r}; expected {EPOCH!r} or {ISO!r}")
+    """Typed rows of the ten-field lines."""
+    return well_formed(split_fields(lines)).select("line_id", *typed_columns(dialect))
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
@@ -70,15 +63,37 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
             .select("line_id", "file_name", "value", "n_fields"))
 
 
+def sorted_lines(lines: DataFrame, dialect: str = EPOCH) -> DataFrame:
+    """Every line once, as the row of the table it belongs to, which ``table`` names.
+
+    A row of ``reviews`` holds the typed columns, one of ``quarantine`` the
+    unchanged line; the other table's columns are NULL. Each line is read and
+    split once for both.
+    """
+    fields = split_fields(lines, keep=("line_id", "file_name", "value"))
+    good = F.col("n_fields") == FIELD_COUNT
+    typed = F.struct(*typed_columns(dialect))
+    raw = F.struct("file_name", "value", "n_fields")
+    return (fields.select("line_id", F.when(good, typed).alias("typed"), F.when(~good, raw).alias("raw"),
+                          F.when(good, REVIEWS).otherwise(QUARANTINE).alias("table"))
+            .select("line_id", "typed.*", "raw.*", "table"))
+
+
+def read_ingested(spark: SparkSession, output_path: str, table: str = REVIEWS) -> DataFrame:
+    """The ``reviews`` or ``quarantine`` rows of an ingest's output."""
+    rows = spark.read.parquet(output_path)
+    if table == QUARANTINE:
+        return rows.where(F.col("table") == QUARANTINE).select("line_id", *QUARANTINE_COLUMNS)
+    return rows.where(F.col("table") == REVIEWS).drop("table", *QUARANTINE_COLUMNS)
+
+
 def ingest(spark: SparkSession, input_path: str, output_path: str, dialect: str = EPOCH,
-           mode: str = "errorifexists", text: bool = False) -> dict[str, str]:
-    """Ingest job: line table in (raw text exports with ``text``), ``reviews`` and ``quarantine`` Parquet tables out.
+           mode: str = "errorifexists", text: bool = False) -> None:
+    """Ingest job: line table in (raw text exports with ``text``), typed reviews and quarantined lines out.
 
-    Returns the two output locations. The default mode refuses to overwrite
-    an existing output.
+    Both go out in one write, partitioned by ``table``, so an output is either
+    whole or unfinished. ``read_ingested`` reads it. The default mode refuses to
+    overwrite an existing output.
     """
     lines = read_lines(spark, input_path, text)
-    out = {"reviews": f"{output_path}/reviews", "quarantine": f"{output_path}/quarantine"}
-    parse_lines(lines, dialect).write.mode(mode).parquet(out["reviews"])
-    quarantine_lines(lines).write.mode(mode).parquet(out["quarantine"])
-    return out
+    sorted_lines(lines, dialect).write.mode(mode).partitionBy("table").parquet(output_path)

@@ -4,7 +4,7 @@ Export lines arrive as files in a folder and are read with Structured
 Streaming's file source, whose offsets live in the job's checkpoint. The
 batch operators of the library are reused unchanged on the streaming frames.
 
-* Ingest writes Spark's exactly-once Parquet file sink (one query per output).
+* Ingest writes Spark's exactly-once Parquet file sink (one query for both tables).
 * Counts and means keep their running totals in the state store and write
   updated keys to a changelog table (``streaming.sinks``); the current result
   is each key's latest row. There is no watermark, so late lines still update
@@ -33,7 +33,7 @@ from reviewlens.plans.iso import leading_word_counts_from_lines
 from reviewlens.plans.tables import EPOCH_LINES, ISO_LINES, table_path
 from reviewlens.session import fresh_work_dir
 from reviewlens.sources import fs
-from reviewlens.sources.ingest import EPOCH, parse_lines, quarantine_lines
+from reviewlens.sources.ingest import EPOCH, parse_lines, read_ingested, sorted_lines
 from reviewlens.sources.lines import LINE_SCHEMA, at_least_fields, split_fields
 from reviewlens.streaming.sinks import commit_batch, latest_per_key, read_changelog
 
@@ -64,16 +64,10 @@ def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
 
 
 def start_ingest(spark: SparkSession, source: str, output: str, checkpoint: str,
-                 files_per_trigger: int | None = None, once: bool = True) -> list[StreamingQuery]:
-    """Parsed rows to ``output/reviews`` and quarantined lines to ``output/quarantine``."""
-    lines = line_stream(spark, source, files_per_trigger)
-    parsed = parse_lines(lines, EPOCH).writeStream.format("parquet").option("path", f"{output}/reviews")
-    quarantined = quarantine_lines(lines).writeStream.format("parquet").option("path", f"{output}/quarantine")
-    return [_start(parsed, f"{checkpoint}/reviews", once), _start(quarantined, f"{checkpoint}/quarantine", once)]
-
-
-def read_ingested(spark: SparkSession, output: str, table: str = "reviews") -> DataFrame:
-    return spark.read.parquet(f"{output}/{table}")
+                 files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
+    """Typed reviews and quarantined lines to ``output``, laid out as ``ingest`` does."""
+    rows = sorted_lines(line_stream(spark, source, files_per_trigger), EPOCH)
+    return _start(rows.writeStream.format("parquet").partitionBy("table").option("path", output), checkpoint, once)
 
 
 # Running aggregates -----------------------------------------------------------
@@ -187,9 +181,7 @@ def read_first_pair_counts(spark: SparkSession, output: str) -> DataFrame:
 
 def _run(spark: SparkSession, start, source: str, purpose: str) -> str:
     work = fresh_work_dir(spark, purpose)
-    queries = start(spark, source, f"{work}/out", f"{work}/checkpoint")
-    for q in queries if isinstance(queries, list) else [queries]:
-        q.awaitTermination()
+    start(spark, source, f"{work}/out", f"{work}/checkpoint").awaitTermination()
     return f"{work}/out"
 
 

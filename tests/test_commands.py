@@ -8,6 +8,7 @@ from reviewlens.__main__ import main
 from reviewlens.plans import epoch
 from reviewlens.plans.model import labelled_reviews
 from reviewlens.plans.report_lines import REPORT_JOBS
+from reviewlens.sources.ingest import read_ingested
 from reviewlens.sources.lines import read_text_lines
 
 # Made-up export lines; the first file's lines end in a carriage return and a line feed.
@@ -54,8 +55,8 @@ def test_reports_from_text_exports_and_line_tables(spark, exports, tmp_path, rep
 def test_ingest_and_staged_pairs_from_text_exports(spark, exports, tmp_path):
     source = exports("1293926400")
     assert main(["--text", "ingest", "epoch", source, f"{tmp_path}/ingested"]) == 0
-    assert spark.read.parquet(f"{tmp_path}/ingested/reviews").count() == 5
-    assert spark.read.parquet(f"{tmp_path}/ingested/quarantine").count() == 1
+    assert read_ingested(spark, f"{tmp_path}/ingested").count() == 5
+    assert read_ingested(spark, f"{tmp_path}/ingested", "quarantine").count() == 1
     assert main(["--text", "staged-pairs", source, f"{tmp_path}/work", f"{tmp_path}/pairs"]) == 0
     assert lines_of(f"{tmp_path}/pairs") == ["P1 P2\t2"]
     assert main(["nonsense"]) == 2

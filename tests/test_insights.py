@@ -70,7 +70,8 @@ def test_opposite_products_do_not_push_out_similar_ones(spark):
 def test_late_lines(spark):
     line = "1,p,u,n,0,0,5,2010-01-31,s,t"
     table = spark.createDataFrame([(1, "incoming/2011/02/f.csv", line), (2, "incoming/2011/01/f.csv", line),
-                                   (3, "elsewhere/f.csv", line), (4, "incoming/2019/02/f.csv", "too,short")], LINE_SCHEMA)
+                                   (3, "elsewhere/f.csv", line), (4, "incoming/2019/02/f.csv", "too,short"),
+                                   (5, "incoming/2011/02/f.csv", line.replace("2010", "300000000"))], LINE_SCHEMA)
     assert [(r.line_id, r.delay_months) for r in insights.late_lines(table, "iso").collect()] == [(1, 13)]
 
 
