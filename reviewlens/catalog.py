@@ -7,7 +7,8 @@ runs jobs from this table.
 
 from __future__ import annotations
 
-from reviewlens.plans import components, current, epoch, insights, iso, model, recommendations, report_lines, rows, sketches
+from reviewlens.plans import (components, current, epoch, groups, insights, iso, model, pair_updates, recommendations,
+                              report_lines, rows, sketches)
 from reviewlens.streaming import jobs as streaming
 
 JOBS = {
@@ -69,6 +70,9 @@ JOBS = {
     "reviewer_recommendations": recommendations.reviewer_recommendations,
     "late_arrival_lines": insights.late_arrival_lines,
     "current_reviews": current.current_reviews,
+    "products_with_similar_reviewers": groups.products_with_similar_reviewers,
+    "frequent_product_sets": groups.frequent_product_sets,
+    "current_product_pair_common_users": pair_updates.current_product_pair_common_users,
     # Graph, model and sketches.
     "product_co_review_components": components.product_co_review_components,
     "summary_positive_model": model.summary_positive_model,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins from
 # runtime sizes, coalesces small shuffle partitions and splits skewed ones.
@@ -47,3 +47,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/reviewlens-work/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once under the shared checkpoint root and read from there.
+
+    Iterative jobs go on from the files, so no round repeats the ones before it,
+    even after an executor is lost.
+    """
+    path = fresh_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
