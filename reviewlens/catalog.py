@@ -8,7 +8,7 @@ runs jobs from this table.
 from __future__ import annotations
 
 from reviewlens.plans import (components, current, epoch, groups, insights, iso, model, pair_updates, recommendations,
-                              report_lines, rows, sketches)
+                              report_lines, rows, sketches, trends)
 from reviewlens.streaming import jobs as streaming
 
 JOBS = {
@@ -73,6 +73,9 @@ JOBS = {
     "products_with_similar_reviewers": groups.products_with_similar_reviewers,
     "frequent_product_sets": groups.frequent_product_sets,
     "current_product_pair_common_users": pair_updates.current_product_pair_common_users,
+    "summary_word_bursts": trends.summary_word_bursts,
+    "product_score_shifts": trends.product_score_shifts,
+    "distinctive_words_per_product": trends.distinctive_words_per_product,
     # Graph, model and sketches.
     "product_co_review_components": components.product_co_review_components,
     "summary_positive_model": model.summary_positive_model,

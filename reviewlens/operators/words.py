@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import leading_word, summary_words
+from reviewlens.operators.skew import join_per_key
 
 
 def summary_tokens(df: DataFrame, keep: tuple[str, ...] = (), col: str = "summary") -> DataFrame:
@@ -58,3 +59,27 @@ def top_k_by_label(counts: DataFrame, k: int = 10, group: str = "year", item: st
     w = Window.partitionBy(group).orderBy(F.desc("label"))
     top = labelled.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
     return top.groupBy(group).agg(F.sort_array(F.collect_list("label"), asc=False).alias("entries"))
+
+
+def distinctive_words(words: DataFrame, k: int = 10, group: str = "product_id", item: str = "word") -> DataFrame:
+    """Each group's ``k`` words that set it apart most from all other groups, ranked 1..k.
+
+    ``words`` has one row per occurrence. The weight is the log-likelihood ratio
+    of the word's rate inside the group and outside of it. Only words that are
+    more frequent inside qualify.
+    """
+    here = words.groupBy(group, item).agg(F.count(F.lit(1)).alias("occurrences"))
+    overall = here.groupBy(item).agg(F.sum("occurrences").alias("_everywhere"), F.count(F.lit(1)).alias("_groups"))
+    size = here.groupBy(group).agg(F.sum("occurrences").alias("_n"), F.count(F.lit(1)).alias("_words"))
+    joined = join_per_key(here, overall.drop("_groups"), item, [group], overall.select(item, "_groups"), "_groups")
+    joined = join_per_key(joined, size.drop("_words"), group, [item], size.select(group, "_words"), "_words")
+    joined = joined.withColumn("_total", here.agg(F.sum("occurrences")).scalar())
+    a, n = F.col("occurrences"), F.col("_n")
+    b, m = F.col("_everywhere") - a, F.col("_total") - n
+    p = F.col("_everywhere") / F.col("_total")
+    outside = F.when(b > 0, b * F.log(b / (m * p))).otherwise(0.0)
+    best = Window.partitionBy(group).orderBy(F.desc("weight"), F.asc(item))
+    return (joined.where(a.cast("double") * m > b.cast("double") * n)
+            .withColumn("weight", 2 * (a * F.log(a / (n * p)) + outside))
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select(group, F.col("rank").cast("int"), item, "occurrences", "weight"))
