@@ -8,7 +8,7 @@ runs jobs from this table.
 from __future__ import annotations
 
 from reviewlens.plans import (components, current, epoch, groups, insights, iso, model, pair_updates, recommendations,
-                              report_lines, rows, sketches, trends)
+                              report_lines, reviewers, rows, sketches, trends)
 from reviewlens.streaming import jobs as streaming
 
 JOBS = {
@@ -76,6 +76,9 @@ JOBS = {
     "summary_word_bursts": trends.summary_word_bursts,
     "product_score_shifts": trends.product_score_shifts,
     "distinctive_words_per_product": trends.distinctive_words_per_product,
+    "product_preference_ranking": reviewers.product_preference_ranking,
+    "reviewer_core_groups": reviewers.reviewer_core_groups,
+    "same_person_reviewer_names": reviewers.same_person_reviewer_names,
     # Graph, model and sketches.
     "product_co_review_components": components.product_co_review_components,
     "summary_positive_model": model.summary_positive_model,
