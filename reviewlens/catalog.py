@@ -20,6 +20,7 @@ JOBS = {
     "review_iso_years": iso.review_iso_years,
     "ingest_review_lines": epoch.ingest_review_lines,
     "ingest_iso_review_lines": iso.ingest_iso_review_lines,
+    "ingest_quoted_reviews": epoch.ingest_quoted_reviews,
     # Reports over the epoch lines.
     "top_words_per_year": epoch.top_words_per_year,
     "top_words_per_year_rome": epoch.top_words_per_year_rome,

@@ -21,9 +21,9 @@ from reviewlens.operators.skew import hot_keys, join_per_key, salted_join
 from reviewlens.session import stored
 
 # Rounds whose steps are combined.
-MEMORY = 5
+MEMORY = 10
 # Largest relative change of a strength in the last round.
-TOLERANCE = 1e-7
+TOLERANCE = 1e-5
 MAX_ROUNDS = 200
 # Strengths are ranked in slices of their logarithm, which are then put in order.
 SLICES_PER_UNIT = 1000
@@ -39,39 +39,47 @@ def comparisons(reviews: DataFrame, user: str = "user_id", product: str = "produ
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def combined(gram: np.ndarray) -> np.ndarray:
+    """Weights that sum to one and make the combination of earlier steps as short as possible."""
+    scale = np.trace(gram) * 1e-12
+    weights = np.linalg.solve(gram + scale * np.eye(len(gram)), np.ones(len(gram)))
+    return weights / weights.sum()
+
+
 def strengths(meetings: DataFrame, records: DataFrame) -> DataFrame:
     """``records`` (product, wins, losses) with ``strength``; ``meetings`` has (product, other, n) in both directions."""
     met = meetings.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
     hot = stored(hot_keys(met, "product", "n"), "hot-products")
-    hot_others = hot.withColumnRenamed("product", "other")
-    # ``x`` is the logarithm of the strength; ``steps`` and ``images`` hold the latest rounds.
+    no_hot = hot.isEmpty()
+
+    def with_strength(rows: DataFrame, x: DataFrame, key: str, other: str) -> DataFrame:
+        return rows.join(x, key) if no_hot else salted_join(rows, x, key, [other], hot.withColumnRenamed("product", key))
+
+    # ``x`` is the logarithm of the strength. ``steps`` and ``images`` hold the latest rounds, unused places zeros.
+    places = MEMORY + 1
+    zeros = F.array_repeat(F.lit(0.0), places)
     state = stored(records.withColumn("x", F.log((F.col("wins") + 1) / (F.col("losses") + 1)))
-                   .withColumn("steps", F.array().cast("array<double>")).withColumn("images", F.array().cast("array<double>")), "strengths")
-    for _ in range(MAX_ROUNDS):
+                   .withColumn("steps", zeros).withColumn("images", zeros), "strengths")
+    for k in range(1, MAX_ROUNDS + 1):
         x = state.select("product", F.exp("x").alias("s"))
-        both = salted_join(salted_join(meetings, x, "product", ["other"], hot), x.toDF("other", "t"), "other", ["product"], hot_others)
+        both = with_strength(with_strength(meetings, x, "product", "other"), x.toDF("other", "t"), "other", "product")
         expected = both.groupBy("product").agg(F.sum(F.col("n") / (F.col("s") + F.col("t"))).alias("_e"))
         image = F.log((F.col("wins") + 1) / (F.col("_e") + 2 / (F.exp("x") + 1)))
-        latest = lambda name, value: F.slice(F.concat(F.array(value), name), 1, MEMORY + 1)
-        state = stored(state.join(expected, "product").withColumn("_g", image)
+        latest = lambda name, value: F.slice(F.concat(F.array(value), name), 1, places)
+        moved = stored(state.join(expected, "product").withColumn("_g", image)
                        .withColumn("steps", latest("steps", F.col("_g") - F.col("x")))
-                       .withColumn("images", latest("images", F.col("_g"))).drop("_e", "_g"), "strengths")
-        size = state.select(F.size("steps").alias("k")).first()
-        if size is None:
-            break
-        step = [F.col("steps")[i] for i in range(size["k"])]
-        sums = state.agg(F.max(F.abs(step[0])), *[F.sum(a * b) for i, a in enumerate(step) for b in step[i:]]).first()
-        gram = np.zeros((len(step), len(step)))
-        gram[np.triu_indices(len(step))] = sums[1:]
-        gram = gram + np.triu(gram, 1).T
-        if sums[0] < TOLERANCE:
+                       .withColumn("images", latest("images", F.col("_g"))).drop("x", "_e", "_g"), "strengths")
+        step = [F.col("steps")[i] for i in range(places)]
+        largest, *sums = moved.agg(F.max(F.abs(step[0])), *[F.sum(a * b) for i, a in enumerate(step) for b in step[i:]]).first()
+        if largest is None or largest < TOLERANCE:
             break
-        # Weights that sum to one and make the combined step as short as possible.
-        scale = np.trace(gram) * 1e-12
-        weights = np.linalg.solve(gram + scale * np.eye(len(step)), np.ones(len(step)))
-        weights /= weights.sum()
-        state = state.withColumn("x", sum(float(w) * F.col("images")[i] for i, w in enumerate(weights)))
-    return state.select("product", "wins", "losses", F.exp(F.col("images")[0]).alias("strength"))
+        gram = np.zeros((places, places))
+        gram[np.triu_indices(places)] = sums
+        gram = (gram + np.triu(gram, 1).T)[:k, :k]
+        # One array constant, so that all rounds run the same generated code.
+        weights = F.lit([*combined(gram).tolist(), *[0.0] * (places - len(gram))])
+        state = moved.withColumn("x", F.aggregate(F.zip_with("images", weights, lambda g, w: g * w), F.lit(0.0), lambda a, b: a + b))
+    return moved.select("product", "wins", "losses", F.exp(F.col("images")[0]).alias("strength"))
 
 
 def ranked(rows: DataFrame, value: str) -> DataFrame:

@@ -25,6 +25,7 @@ from reviewlens.session import fresh_work_dir
 from reviewlens.sources import fs
 from reviewlens.sources.ingest import EPOCH, ingest, parse_lines, quarantine_lines, read_ingested
 from reviewlens.sources.lines import split_fields, well_formed
+from reviewlens.sources.quoted import ingest_quoted, read_quoted
 from reviewlens.sources.reports import read_pair_users, write_pair_users, write_sorted_text
 
 # DataFrame-level steps, shared with the typed-row jobs ------------------------
@@ -100,6 +101,13 @@ def ingest_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_ingested(spark, out)
 
 
+def ingest_quoted_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the epoch export as quoted CSV into a fresh folder and return its typed rows."""
+    out = fresh_work_dir(spark, "quoted-ingest")
+    ingest_quoted(epoch_lines(spark, tables_dir), out)
+    return read_quoted(spark, out)
+
+
 def review_epoch_years(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
     """Calendar year in ``tz`` of each ten-field line's Unix-seconds time."""
     fields = well_formed(split_fields(epoch_lines(spark, tables_dir)))
