@@ -1,10 +1,10 @@
 """Removing documents that contain benchmark text, with suffix arrays of the corpus.
 
-Every shard of documents gets a suffix array over its words. A benchmark item is
-cut into its suffixes, and each is binary-searched in every shard's array. Two
-places match when a whole window of words is equal (13 words, or the whole item
-when it is shorter). Matches that go on along the same item join to the longest
-verbatim match. The arrays are ordered by the hashes of windows, not by the words.
+Every shard of documents gets a suffix array: its word positions in the order of
+the words that follow them. Each suffix of a benchmark item is binary-searched in
+it, which gives the range of places that go on like the suffix for a whole window
+of words (13, or the whole item when it is shorter). From there on, matches are
+followed word by word to their end.
 """
 
 from __future__ import annotations
@@ -27,69 +27,93 @@ WORDS_PER_HIT = 20
 # Benchmark text that one pass over the corpus searches for; larger benchmarks take several passes.
 PASS_BYTES = 32 << 20
 
-MATCH_SCHEMA = "doc_id long, n_words long, firsts array<long>, lasts array<long>, items array<string>, item_firsts array<long>"
+MATCH_SCHEMA = ("doc_id long, n_words long, firsts array<long>, lasts array<long>, items array<string>, item_firsts array<long>, "
+                "found array<string>")
+
+# A shard's array holds only suffixes that begin like some benchmark suffix, as all others can't match.
+LEADING_WORDS = 2
 
 
 @dataclass
 class Suffixes:
-    """Benchmark suffixes with one window length, sorted for binary search."""
+    """Benchmark suffixes with one window length, by their first words and then by window.
+
+    Suffixes with equal windows have one entry in ``bounds``, which tells where
+    their ``places`` in ``words`` begin.
+    """
 
     width: int
+    words: np.ndarray    # words of all items; a zero ends each item
+    starts: np.ndarray   # first word of each item
     leading: np.ndarray  # sorted distinct hashes of the first words of the suffixes
-    windows: np.ndarray  # sorted hashes of the leading windows
-    items: np.ndarray    # number of each window's item
-    places: np.ndarray   # first word of each window in its item
+    groups: np.ndarray   # for each of these, its first window; one more entry closes the last
+    bounds: np.ndarray   # for each window, its first place; one more entry closes the last
+    places: np.ndarray   # first words of the suffixes
 
+    def owner(self, places: np.ndarray) -> np.ndarray:
+        """Number of the item that holds each place."""
+        return np.searchsorted(self.starts, places, "right") - 1
 
-# Corpus suffixes are ordered only among those that begin like some benchmark suffix.
-LEADING_WORDS = 2
+
+def ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """All numbers of several ranges, one range after the other."""
+    count = high - low
+    return np.arange(count.sum()) + np.repeat(low - (np.cumsum(count) - count), count)
 
 
 def benchmark_suffixes(items: list[bytes], window: int = WINDOW) -> list[Suffixes]:
-    """The suffixes of all item texts, grouped by window length. Items without words have none."""
-    words = split_words(items, ALPHANUMERIC)
-    lengths = np.minimum(np.diff(words.first), window)
+    """The suffixes of all item texts that have a whole window, grouped by window length. Items without words have none."""
+    split = split_words(items, ALPHANUMERIC)
+    words = np.insert(split.hashes, split.first[1:], 0)
+    starts = split.first[:-1] + np.arange(len(items))
+    lengths = np.diff(split.first)
     found = []
-    for width in np.unique(lengths[lengths > 0]):
-        hashes, owners, places, leading = [], [], [], []
-        for i in np.flatnonzero(lengths == width):
-            own = word_windows(words.of_text(i), width)
-            hashes.append(own)
-            owners.append(np.full(len(own), i))
-            places.append(np.arange(len(own)))
-            leading.append(word_windows(words.of_text(i), min(width, LEADING_WORDS))[:len(own)])
-        hashes, owners, places = np.concatenate(hashes), np.concatenate(owners), np.concatenate(places)
-        order = np.argsort(hashes, kind="stable")
-        found.append(Suffixes(int(width), np.unique(np.concatenate(leading)), hashes[order], owners[order],
-                              places[order]))
+    for width in np.unique(np.minimum(lengths, window)[lengths > 0]):
+        own = np.flatnonzero(np.minimum(lengths, window) == width)
+        places = ranges(starts[own], starts[own] + lengths[own] - width + 1)
+        leading, windows = (word_windows(words, w)[places] for w in (min(width, LEADING_WORDS), width))
+        order = np.lexsort((places, windows, leading))
+        places, leading, windows = places[order], leading[order], windows[order]
+        new_group = np.append(True, leading[1:] != leading[:-1])
+        new_window = new_group | np.append(True, windows[1:] != windows[:-1])
+        bounds = np.flatnonzero(new_window)
+        groups = np.searchsorted(bounds, np.flatnonzero(new_group))
+        found.append(Suffixes(int(width), words, starts, leading[new_group], np.append(groups, len(bounds)),
+                              np.append(bounds, len(places)), places))
     return found
 
 
-def member(values: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Whether each value is in the sorted table."""
-    at = np.searchsorted(table, values)
-    return table[np.minimum(at, len(table) - 1)] == values
+def following(words: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` words from each place on, as strings of bytes that compare like these words."""
+    runs = np.lib.stride_tricks.sliding_window_view(words, width)[places].astype(">u8")
+    return np.ascontiguousarray(runs).view(f"S{8 * width}").ravel()
 
 
-def search_shard(hashes: np.ndarray, suffixes: Suffixes) -> tuple[np.ndarray, np.ndarray]:
-    """Every (corpus position, benchmark window) with equal windows.
+def search_shard(words: np.ndarray, suffixes: Suffixes) -> tuple[np.ndarray, np.ndarray]:
+    """Corpus positions, in order, at which a benchmark window stands, and the number of that window.
 
     Builds the shard's suffix array and finds each benchmark suffix in it by two
-    binary searches, which bound the run of equal corpus suffixes.
+    binary searches, which bound the range of corpus suffixes that begin like it.
     """
-    n = len(hashes) - suffixes.width + 1
+    nothing = np.zeros(0, np.int64)
+    n = len(words) - suffixes.width + 1
     if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    start = np.flatnonzero(member(word_windows(hashes, min(suffixes.width, LEADING_WORDS))[:n], suffixes.leading))
+        return nothing, nothing
+    leading = word_windows(words, min(suffixes.width, LEADING_WORDS))[:n]
+    group = np.minimum(np.searchsorted(suffixes.leading, leading), len(suffixes.leading) - 1)
+    start = np.flatnonzero(suffixes.leading[group] == leading)
     if not len(start):
-        return start, start
-    windows = word_windows(hashes, suffixes.width)[start]
-    array = np.argsort(windows, kind="stable")
-    ordered = windows[array]
-    low, high = np.searchsorted(ordered, suffixes.windows), np.searchsorted(ordered, suffixes.windows, "right")
-    count = high - low
-    within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    return start[array[np.repeat(low, count) + within]], np.repeat(np.arange(len(count)), count)
+        return nothing, nothing
+    suffix = following(words, start, suffixes.width)
+    array = np.argsort(suffix, kind="stable")
+    ordered = suffix[array]
+    groups = np.unique(group[start])
+    asked = ranges(suffixes.groups[groups], suffixes.groups[groups + 1])
+    wanted = following(suffixes.words, suffixes.places[suffixes.bounds[asked]], suffixes.width)
+    low, high = np.searchsorted(ordered, wanted), np.searchsorted(ordered, wanted, "right")
+    window = np.full(len(start), -1)
+    window[array[ranges(low, high)]] = np.repeat(asked, high - low)
+    return start[window >= 0], window[window >= 0]
 
 
 def union_spans(firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,18 +125,26 @@ def union_spans(firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.n
     return firsts[new], lasts[np.append(np.flatnonzero(new)[1:] - 1, len(lasts) - 1)] if len(lasts) else lasts
 
 
-def longest_matches(start: np.ndarray, text: np.ndarray, item: np.ndarray, place: np.ndarray,
-                    width: int) -> tuple[np.ndarray, ...]:
-    """Equal windows joined to longest matches: first word, end, text, item, and first word in the item.
+def longest_matches(words: np.ndarray, end: int, at: np.ndarray, window: np.ndarray,
+                    suffixes: Suffixes) -> list[tuple[int, int, int]]:
+    """Longest verbatim matches that cover all benchmark windows of a text: first word, end, place in the benchmark.
 
-    Windows belong together when they follow each other in both the text and the item.
+    The text ends before word ``end``; ``at`` and ``window`` are its part of
+    ``search_shard``. From the first window not yet covered, the match goes on
+    with all places that still agree, and the first of the last ones is reported.
     """
-    order = np.lexsort((start, start - place, item, text))
-    start, text, item, place = start[order], text[order], item[order], place[order]
-    new = np.ones(len(start), bool)
-    new[1:] = ((np.diff(start) != 1) | (np.diff(place) != 1) | (np.diff(item) != 0) | (np.diff(text) != 0))
-    last = np.append(new[1:], True)[:len(start)]
-    return start[new], start[last] + width, text[new], item[new], place[new]
+    found, k = [], 0
+    while k < len(at):
+        first, last = int(at[k]), int(at[k]) + suffixes.width
+        places = suffixes.places[suffixes.bounds[window[k]]:suffixes.bounds[window[k] + 1]]
+        while last < end:
+            further = places[suffixes.words[places + (last - first)] == words[last]]
+            if not len(further):
+                break
+            places, last = further, last + 1
+        found.append((first, last, int(places[0])))
+        k = int(np.searchsorted(at, last - suffixes.width + 1))
+    return found
 
 
 def _matches(suffixes: list[Suffixes], names: list[str]):
@@ -123,23 +155,27 @@ def _matches(suffixes: list[Suffixes], names: list[str]):
             ids = batch.column("doc_id")
             for row, texts in text_chunks(batch):
                 words = split_words(texts, ALPHANUMERIC)
-                found = [(np.zeros(0, np.int64),) * 5]
+                matches: list[list[tuple]] = [[] for _ in texts]
+                items: list[set] = [set() for _ in texts]
                 for kind in suffixes:
-                    at, which = search_shard(words.hashes, kind)
+                    at, window = search_shard(words.hashes, kind)
                     text = np.searchsorted(words.first, at, "right") - 1
                     inside = at + kind.width <= words.first[text + 1]  # not across two documents
-                    which = which[inside]
-                    found.append(longest_matches(at[inside], text[inside], kind.items[which], kind.places[which], kind.width))
-                start, end, text, item, place = (np.concatenate(c) for c in zip(*found))
-                order = np.lexsort((place, item, end, start))
-                start, end, text, item, place = (c[order] for c in (start, end, text, item, place))
-                bounds = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32())
-                lists = [pa.ListArray.from_arrays(bounds, pa.array(values, of)) for values, of in (
-                    (start - words.first[text], pa.int64()), (end - words.first[text], pa.int64()),
-                    (names[item], pa.string()), (place, pa.int64()))]
+                    at, window, text = at[inside], window[inside], text[inside]
+                    for i in np.unique(text):
+                        own = slice(*np.searchsorted(text, [i, i + 1]))
+                        first, end = words.first[i], words.first[i + 1]
+                        for a, b, place in longest_matches(words.hashes, end, at[own], window[own], kind):
+                            item = kind.owner(place)
+                            matches[i].append((a - first, b - first, names[item], place - kind.starts[item]))
+                        for w in np.unique(window[own]):
+                            items[i].update(np.unique(kind.owner(kind.places[kind.bounds[w]:kind.bounds[w + 1]])).tolist())
+                columns = [[[m[c] for m in sorted(own)] for own in matches] for c in range(4)]
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(row, len(texts)), pa.array(np.diff(words.first), pa.int64()), *lists],
-                    ["doc_id", "n_words", "firsts", "lasts", "items", "item_firsts"])
+                    [ids.slice(row, len(texts)), pa.array(np.diff(words.first), pa.int64()),
+                     *(pa.array(c, pa.list_(t)) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string(), pa.int64()))),
+                     pa.array([sorted({names[i] for i in own}) for own in items], pa.list_(pa.string()))],
+                    ["doc_id", "n_words", "firsts", "lasts", "items", "item_firsts", "found"])
     return search
 
 
@@ -149,6 +185,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
 
     A match has an entry in each of four arrays: its first word and its end
     (``firsts, lasts``), its item, and its first word there (``item_firsts``).
+    Together the matches cover every benchmark window of the text. Where several
+    items go on equally long, a match names the first; ``found`` has all items
+    with a window in the text.
     Items are searched in blocks of about ``pass_bytes``, so memory does not
     depend on the benchmark's size. Null and wordless texts match nothing;
     without a benchmark every document has one row without matches.
@@ -176,7 +215,7 @@ def _summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document from the spans and items of all passes."""
     for batch in batches:
         hits, counts, digests = [], [], []
-        for firsts, lasts, items in zip(*(batch.column(c).to_pylist() for c in ("firsts", "lasts", "items"))):
+        for firsts, lasts, items in zip(*(batch.column(c).to_pylist() for c in ("firsts", "lasts", "found"))):
             low, high = union_spans(np.array(firsts, np.int64), np.array(lasts, np.int64))
             names = sorted(set(items))
             hits.append(int((high - low).sum()))
@@ -199,7 +238,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     matches = benchmark_matches(documents, benchmark, window)
     merged = matches.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"), F.flatten(F.collect_list("firsts")).alias("firsts"),
-        F.flatten(F.collect_list("lasts")).alias("lasts"), F.flatten(F.collect_list("items")).alias("items"))
+        F.flatten(F.collect_list("lasts")).alias("lasts"), F.flatten(F.collect_list("found")).alias("found"))
     summary = merged.mapInArrow(
         _summary, "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string")
     hit = (F.col("n_hit") > 0) & (F.col("n_hit") * words_per_hit >= F.col("n_words"))

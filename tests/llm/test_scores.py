@@ -1,3 +1,4 @@
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -68,6 +69,20 @@ def test_matches_are_verbatim_and_tell_their_place_in_the_item(spark):
         (1, 21, "1", 40), (21, 41, "1", 5), (41, 56, "2", 0)]
 
 
+def test_one_word_repeated_without_end():
+    # Every window of the text equals every window of the items.
+    suffixes, = decontamination.benchmark_suffixes([b"so " * 1000, b"so " * 999 + b"what"])
+    words = split_words([b"so " * 200_000], decontamination.ALPHANUMERIC).hashes
+    tracemalloc.start()
+    at, window = decontamination.search_shard(words, suffixes)
+    matches = decontamination.longest_matches(words, len(words), at, window, suffixes)
+    assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    tracemalloc.stop()
+    assert len(at) == 200_000 - 12 and len(np.unique(window)) == 1
+    assert matches[0] == (0, 1000, 0) and matches[-1][1] == 200_000
+    assert all(b >= c for (_, b, _), (c, _, _) in zip(matches, matches[1:]))
+
+
 def benchmark_rows(matches):
     hit = {}
     for r in matches.collect():
