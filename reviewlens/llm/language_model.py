@@ -20,7 +20,8 @@ with another one, at any size of the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -154,22 +155,61 @@ def _add_up(buckets: int):
     return add
 
 
-def walk(known: list[int], arcs: list[list[float]], failures: list[list[float]]) -> float:
-    """log10 probability of a text, in one pass from left to right.
+@dataclass
+class Automaton:
+    """States and arcs of a block, numbered like its n-grams, shorter ones first.
 
-    The state is the number of words of history that count. ``known`` holds the
-    length of the longest n-gram in the model that ends at each token,
-    ``arcs[s]`` each token's log-probability from state s, and ``failures[s]``
-    what it costs to fall from state s to the next shorter history.
+    An n-gram is the arc that its last word takes from the state of the words
+    before. Unless it has the full order, it is also the state that the arc leads
+    to. The last number is the start state, which has no history.
     """
-    state, total = 0, 0.0
-    for i, longest in enumerate(known):
-        while state and state >= longest:
-            total += failures[state][i]
-            state -= 1
-        total += arcs[state][i]
-        state = min(longest, state + 1, ORDER - 1)
-    return total
+
+    known: memoryview     # whether the arc exists; unknown words have one from the start state only
+    arcs: memoryview      # log10 probability of the arc
+    failures: memoryview  # what it costs to leave the state for the next shorter history
+    shorter: memoryview   # that state
+
+    def walk(self, endings: Iterable[tuple[int, ...]]) -> float:
+        """log10 probability of a text, in one pass from left to right.
+
+        ``endings`` has the n-grams of each order that end at each token.
+        """
+        known, arcs, failures, shorter = self.known, self.arcs, self.failures, self.shorter
+        start = len(known) - 1
+        state, length, total = start, 0, 0.0
+        for ending in endings:
+            while length and not known[ending[length]]:
+                total += failures[state]
+                state = shorter[state]
+                length -= 1
+            arc = ending[length]
+            total += arcs[arc]
+            if not known[arc]:
+                state = start
+            elif length < ORDER - 1:
+                state, length = arc, length + 1
+            else:
+                state = shorter[arc]
+        return total
+
+
+def build_automaton(counts: list[np.ndarray], where: list[np.ndarray], mass: float) -> Automaton:
+    """The automaton of the n-grams with these counts, each order's found at the tokens by ``where``."""
+    sizes = [len(c) for c in counts]
+    first = np.cumsum([0, *sizes])
+    p = (counts[0] + SMOOTHING) / mass
+    chances, shorter = [p], [np.full(sizes[0], first[-1])]
+    for k in range(1, ORDER):
+        # Any place of an n-gram tells which n-grams it has inside.
+        place = np.zeros(sizes[k], np.int64)
+        place[where[k]] = np.arange(len(where[k]))
+        inner, history = where[k - 1][place], where[k - 1][place - 1]
+        p = (counts[k] + PRIOR * p[inner]) / (counts[k - 1][history] + PRIOR)
+        chances.append(p)
+        shorter.append(first[k - 1] + inner)
+    count = np.concatenate(counts)
+    return Automaton(memoryview(np.append(count > 0, True).view(np.uint8)), memoryview(np.log10(np.concatenate(chances))),
+                     memoryview(np.log10(PRIOR / (count + PRIOR))), memoryview(np.concatenate(shorter)))
 
 
 def _score_block(buckets: int, total: int, distinct: int):
@@ -180,27 +220,23 @@ def _score_block(buckets: int, total: int, distinct: int):
         block = Block(rows["texts"].drop_null()[0].as_py(), buckets)
         sums = rows.filter(pc.is_valid(rows["sums"])).sort_by("part")
         order = sums["part"].to_numpy() // buckets
-        seen = []
+        seen, places = [], []
         for k in range(ORDER):
             keys, counts, where = block.count(k)
             everywhere = np.concatenate([unpack(b) for b in sums["sums"].filter(pa.array(order == k)).to_pylist()])
             counts = np.maximum(counts, everywhere).astype(np.int64)
             if k:
                 counts[keys == 0] = 0
-            seen.append(counts[where])
-        p = (seen[0] + SMOOTHING) / mass
-        arcs, failures = [np.log10(p)], [np.zeros(len(p))]
-        for k in range(1, ORDER):
-            history = np.append(0, seen[k - 1][:-1])
-            p = (seen[k] + PRIOR * p) / (history + PRIOR)
-            arcs.append(np.log10(p))
-            failures.append(np.log10(PRIOR / (history + PRIOR)))
-        known = np.sum([n > 0 for n in seen], 0)
+            seen.append(counts)
+            places.append(where)
+        automaton = build_automaton(seen, places, mass)
+        offsets = np.cumsum([0, *map(len, seen)])
+        endings = [where + offset for where, offset in zip(places, offsets)]
         first = np.cumsum(block.lengths) - block.lengths
-        scores = [walk(known[a:b].tolist(), [x[a:b].tolist() for x in arcs], [x[a:b].tolist() for x in failures])
-                  for a, b in zip(first, first + block.lengths)]
-        return [block.doc_ids, block.lengths, np.add.reduceat((seen[0] > 0).astype(np.int64), first),
-                np.add.reduceat(arcs[0], first), scores]
+        scores = [automaton.walk(zip(*(e[a:b].tolist() for e in endings))) for a, b in zip(first, first + block.lengths)]
+        base = np.log10((seen[0] + SMOOTHING) / mass)[places[0]]
+        return [block.doc_ids, block.lengths, np.add.reduceat((seen[0] > 0).astype(np.int64)[places[0]], first),
+                np.add.reduceat(base, first), scores]
     return score
 
 

@@ -31,10 +31,14 @@ def test_text_scores_match_plain_counts(documents, texts, monkeypatch, block_byt
 
 
 def test_walk_falls_back_until_an_arc_fits():
-    arcs = [[-1, -2, -3, -4], [None, -0.5, None, None], [None, None, -0.25, None]]
-    failures = [None, [None, None, None, -8], [None, None, None, -16]]
-    assert language_model.walk([1, 2, 3, 1], arcs, failures) == -1 - 0.5 - 0.25 - 16 - 8 - 4
-    assert language_model.walk([1, 0, 1], arcs, [None, [None, -8, None], None]) == -1 - 8 - 2 - 3
+    # N-grams by number: a b c d, ab bc cd, abc bcd, one of too few words, and the start state. cd and bcd are unknown.
+    known = bytes([1, 1, 1, 1, 1, 1, 0, 1, 0, 0, 1])
+    arcs = [-1, -2, -3, -4, -0.5, None, None, -0.25, None, None]
+    failures = [-32, None, -8, None, None, -16]
+    shorter = [10, 10, 10, 10, 1, 2, 3, 5, 6, None]
+    automaton = language_model.Automaton(known, arcs, failures, shorter)
+    assert automaton.walk([(0, 9, 9), (1, 4, 9), (2, 5, 7), (3, 6, 8)]) == -1 - 0.5 - 0.25 - 16 - 8 - 4
+    assert automaton.walk([(0, 9, 9), (3, 6, 8)]) == -1 - 32 - 4
 
 
 def test_word_pairs_help_on_held_out_texts(spark):
