@@ -40,8 +40,11 @@ WIDTH = 400
 LEAD_SHARE = 0.75
 # Text whose suffixes share a bucket.
 BUCKET_BYTES = 4 << 20
-# Documents sampled for the splitters, per bucket.
+# Buckets have splitters that every task holds, so their number has a limit; beyond it, buckets grow.
+MAX_BUCKETS = 1 << 16
+# Documents sampled for the splitters, and suffixes kept of them, per bucket.
 SAMPLE_PER_BUCKET = 20
+SAMPLE_SUFFIXES = 64
 # Suffixes that a task gathers before it deals them to buckets.
 GATHER = 400_000
 
@@ -126,10 +129,10 @@ class Splitters:
     token_b: np.ndarray
 
     @classmethod
-    def sampled(cls, sample: Suffixes, buckets: int) -> Splitters:
-        order = multikey_quicksort(sample.token_a, sample.token_b)
+    def sampled(cls, token_a: np.ndarray, token_b: np.ndarray, buckets: int) -> Splitters:
+        order = multikey_quicksort(token_a, token_b)
         at = order[(np.arange(1, buckets) * len(order)) // buckets] if len(order) else order
-        return cls(sample.token_a[at], sample.token_b[at])
+        return cls(token_a[at], token_b[at])
 
     def bucket(self, s: Suffixes) -> np.ndarray:
         """Bucket of each suffix; copies of a frequent pair are spread over all buckets that it bounds."""
@@ -181,6 +184,15 @@ def _deal(splitters: Splitters, suffixes: Iterator[Suffixes | None]) -> Iterator
         yield flush(parts)
 
 
+def _tokens(suffixes: Iterator[Suffixes | None]) -> Iterator[pa.RecordBatch]:
+    """Tokens of single suffixes, with a number that depends on their place and is otherwise random."""
+    for s in suffixes:
+        if s is not None:
+            draw = mix(mix(s.doc_id.astype(np.uint64)) + s.first.astype(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(s.token_a.view(np.int64)), pa.array(s.token_b.astype(np.int64)),
+                                              pa.array(draw.view(np.int64))], ["token_a", "token_b", "draw"])
+
+
 def _compare_neighbours(rows: pa.Table) -> list:
     """Suffixes of a bucket that share tokens with a neighbour, with their level, and the bucket's two edges."""
     s = Suffixes.joined([Suffixes.unpack(b) for b in rows["suffixes"].to_pylist()])
@@ -306,7 +318,7 @@ def remove_repeats(documents: DataFrame, width: int = WIDTH, keep_text: bool = T
     """
     texts = documents.select("doc_id", "text")
     rows, size = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    buckets = math.ceil(size / BUCKET_BYTES) or 1
+    buckets = min(math.ceil(size / BUCKET_BYTES), MAX_BUCKETS) or 1
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Suffixes | None]:
         for batch in batches:
@@ -314,11 +326,10 @@ def remove_repeats(documents: DataFrame, width: int = WIDTH, keep_text: bool = T
                                     batch.column("text").cast(pa.binary()).to_pylist()):
                 yield anchored_runs(text or b"", doc_id, width)
 
-    everything = Splitters(*(np.zeros(0, t) for t in Suffixes.TYPES[:2]))
     sample = (texts.sample(min(1.0, SAMPLE_PER_BUCKET * buckets / max(rows, 1)), seed=1)
-              .mapInArrow(lambda batches: _deal(everything, runs(batches)), "task long, suffixes binary"))
-    sampled = [Suffixes.unpack(r.suffixes) for r in sample.toLocalIterator()]
-    splitters = Splitters.sampled(Suffixes.joined(sampled), buckets) if sampled else everything
+              .mapInArrow(lambda batches: _tokens(runs(batches)), "token_a long, token_b long, draw long")
+              .orderBy("draw", "token_a", "token_b").limit(SAMPLE_SUFFIXES * buckets).select("token_a", "token_b").toArrow())
+    splitters = Splitters.sampled(sample["token_a"].to_numpy().view(np.uint64), sample["token_b"].to_numpy().astype(np.uint32), buckets)
     dealt = texts.mapInArrow(lambda batches: _deal(splitters, runs(batches)), "task long, suffixes binary")
     marked = texts.join(_per_document(repeated_suffixes(dealt)), "doc_id", "left")
     # Single windows have evenly spread tokens, whatever the splitters of runs are.
