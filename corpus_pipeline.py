@@ -2,16 +2,20 @@
 
 Each stage takes the documents that the one before kept and returns those it
 keeps, with the same columns; the last one adds shards. Stages are written as
-Parquet, so a stopped run can go on from the last finished one.
+Parquet, so a stopped run can go on after the last finished one.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm import decontamination, minhash, mixing, quality, sharding
 from reviewlens.llm.storage import stored
+from reviewlens.session import fresh_work_dir
+from reviewlens.sources import fs
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,10 +24,14 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def _with_keys(docs: DataFrame) -> DataFrame:
-    """The documents as a stored table of ``key`` and ``row``; every row has a key of its own.
+    """The documents as ``key`` and ``row``; every row has a key of its own.
 
-    Rows may be repeated or have no doc_id, so doc_id cannot tell them apart.
+    That is the doc_id where it tells all rows apart. With repeated rows, or rows
+    without a doc_id, the documents are stored once more with new keys.
     """
+    doubtful = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 OR doc_id IS NULL")
+    if doubtful.isEmpty():
+        return docs.select(F.col("doc_id").cast("long").alias("key"), F.struct("*").alias("row"))
     return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")))
 
 
@@ -77,9 +85,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a tables folder."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """All stages over the documents of a tables folder.
+
+    Each stage's result is written to a folder of its own under ``work_dir``, or to
+    new folders without one. A run with the ``work_dir`` of a stopped one, over the
+    same tables, goes on after the last finished stage.
+    """
+    work_dir = (work_dir or fresh_work_dir(spark, "pipeline")).rstrip("/")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for number, (name, stage) in enumerate(STAGES, 1):
+        finished = fs.matching(spark, f"{work_dir}/{number}-{name}-*/_SUCCESS")
+        if finished:
+            docs = spark.read.parquet(finished[0].rsplit("/", 1)[0])
+            continue
+        path = f"{work_dir}/{number}-{name}-{uuid.uuid4().hex}"
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
