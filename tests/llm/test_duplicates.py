@@ -87,6 +87,19 @@ def test_embedding_links_match_plain_cosines(spark):
     assert embeddings.link_embeddings(table.limit(0)).count() == 0
 
 
+def test_links_found_with_several_hyperplanes_a_table(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BUCKET_ROWS", 16)
+    rng = np.random.default_rng(8)
+    rows = [(center + 0.25 * rng.standard_normal(24)).tolist() for center in rng.standard_normal((60, 24)) for _ in range(6)]
+    rows = [(i, v, 1) for i, v in enumerate(rows)]
+    assert embeddings.table_shape(len(rows))[1] == 5
+    want = plain.embedding_links(rows)
+    found = {r.vec_id: r.n_links for r in embeddings.link_embeddings(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert all(n <= want[i][0] for i, n in found.items())
+    assert sum(found.values()) >= 0.99 * sum(n for n, _ in want.values()) > 0
+
+
 def test_more_vectors_get_more_tables_of_more_planes():
     assert embeddings.table_shape(1000) < embeddings.table_shape(10**6) < embeddings.table_shape(10**9)
 

@@ -148,6 +148,21 @@ def test_quality_finds_junk_in_held_out_texts(spark):
     assert len({r.score for r in one_class}) == 1
 
 
+def test_quality_scores_are_posteriors_of_two_normal_densities():
+    rng = np.random.default_rng(7)
+    data = {0: rng.normal(0, 1, (40, 3)), 1: rng.normal(1, [1, 2, 3], (90, 3))}
+    model = quality.fit_discriminant({k: (len(x), x.sum(0), x.T @ x) for k, x in data.items()}, 0.2, 1e-3)
+    spread = {k: np.cov(x.T, bias=True) for k, x in data.items()}
+    pooled = (40 * spread[0] + 90 * spread[1]) / 130
+
+    def density(x, k):
+        covariance = 0.8 * spread[k] + 0.2 * pooled + 1e-3 * np.eye(3)
+        away = x - data[k].mean(0)
+        return len(data[k]) * np.exp(-0.5 * away @ np.linalg.inv(covariance) @ away) / np.sqrt(np.linalg.det(covariance))
+    points = rng.normal(0.5, 2, (50, 3))
+    assert model.score(points) == pytest.approx([density(x, 1) / (density(x, 0) + density(x, 1)) for x in points])
+
+
 def test_empty_tables(spark, no_documents):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     benchmark = spark.createDataFrame([], "item_id long, text string")

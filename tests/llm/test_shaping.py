@@ -1,8 +1,12 @@
+import hashlib
+import math
 import random
+import struct
 from collections import Counter, defaultdict
 
 import plain
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -20,6 +24,17 @@ def test_shards_have_gapless_slots_and_growth_moves_rows_only_to_the_new_shard(d
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shards_have_the_smallest_weighted_draw(spark):
+    weights = (1.0, 2.5, 0.5, 1.0)
+
+    def draw(key, shard):
+        seed = xxhash.xxh64_intdigest(struct.pack("<q", key), 42)
+        bits = xxhash.xxh64_intdigest(struct.pack("<i", shard), seed)
+        return -math.log(((bits >> 11) + 0.5) / 2**53) / weights[shard]
+    rows = spark.range(-50, 500).select("id", sharding.rendezvous_shard(F.col("id"), weights).alias("shard")).collect()
+    assert {r.id: r.shard for r in rows} == {r.id: min(range(4), key=lambda s: draw(r.id, s)) for r in rows}
+
+
 def test_shard_weights_set_the_shares(spark):
     shard = sharding.rendezvous_shard(F.col("id"), (1, 2, 5))
     n = Counter(r[0] for r in spark.range(8000).select(shard).collect())
@@ -95,8 +110,10 @@ def test_conversations_read_back(spark):
     # Made-up turns, with repeated and missing turn numbers.
     turns = [(1, 0, "user", "a<|end|>"), (1, 1, "assistant", "é\n"), (1, 1, "assistant", "é\n"), (2, None, None, None)]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
-    found = {r.conv_id: (r.n_turns, r.loss_chars) for r in chat.conversation_digests(table).collect()}
-    assert found == {1: (3, 4), 2: (1, 0)}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    found = {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in chat.conversation_digests(table).collect()}
+    assert found == {1: (3, digest("user\na<|end|>\n" + "assistant\né\n\n" * 2), 4, digest("é\n" * 2)),
+                     2: (1, digest("\n\n"), 0, digest(""))}
     assert chat.conversation_digests(table.limit(0)).count() == 0
 
 
@@ -128,3 +145,23 @@ def test_pipeline_stages_tell_repeated_rows_and_null_ids_apart(spark, tmp_path):
     found = {name: sorted(r.text for r in stage(spark, table, str(tmp_path)).collect())
              for name, stage in corpus_pipeline.STAGES if name not in ("quality", "shards")}
     assert found == {"near_duplicates": [a, b, c], "decontamination": [a, a, a, c], "mix": [a, a, a, b, b, c]}
+
+
+def test_stopped_pipeline_goes_on_after_the_last_finished_stage(spark, documents, tmp_path, monkeypatch):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    ran = []
+
+    def stage(name, works=True):
+        def run(spark, docs, sf_dir):
+            ran.append(name)
+            if not works:
+                raise RuntimeError("stopped")
+            return docs.where(F.col("doc_id") % (len(ran) + 1) == 0)
+        return name, run
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("a"), stage("b"), stage("c", False)])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("a"), stage("b"), stage("c")])
+    ids = [r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work").collect()]
+    assert ran == ["a", "b", "c", "c"]
+    assert ids and all(i % 30 == 0 for i in ids)
