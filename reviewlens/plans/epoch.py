@@ -8,7 +8,6 @@ split (``sources.lines``) and keeps only ten-field lines.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -182,24 +181,29 @@ def run_staged_pair_report(spark: SparkSession, reviews: DataFrame, staging_dir:
     Stage one writes the pair-user bag into an attempt folder under
     ``staging_dir``, named for its input; a rerun on the same input uses a
     finished attempt, and unfinished ones are ignored. Stage two counts distinct
-    users per pair from the staged text only and moves the sorted report to
-    ``output_dir``. Returns the written report. Raises FileExistsError when
-    ``output_dir`` holds anything but the report of this input. Nothing is deleted.
+    users per pair from the staged text only and writes the sorted report into an
+    attempt folder of its own under ``output_dir``. Spark marks a folder as
+    finished once all its files are there, so readers never see half a report, on
+    object stores neither. Returns the finished report. Raises FileExistsError
+    when ``output_dir`` holds anything but the report of this input. Nothing is
+    moved or deleted.
     """
     kept = stageable_reviews(reviews)
     name = input_fingerprint(kept)
-    root = staging_dir.rstrip("/")
-    target = hashlib.sha256(output_dir.rstrip("/").encode()).hexdigest()[:16]
-    delivered = f"{root}/delivered-{name}-{min_users}-{target}"
-    if fs.exists(spark, output_dir):
-        if fs.is_complete(spark, output_dir) and fs.exists(spark, delivered):
-            return read_pair_report(spark, output_dir)
+    root, report = staging_dir.rstrip("/"), f"report-{name}-{min_users}-"
+    held = [path.rsplit("/", 1)[1] for path in fs.list_children(spark, output_dir)]
+    if fs.exists(spark, output_dir) and not (held and all(child.startswith(report) for child in held)):
         raise FileExistsError(f"{output_dir} exists and is not the report of this input")
 
-    finished = fs.matching(spark, f"{root}/attempt-{name}-*/_SUCCESS")
-    if finished:
-        staged = finished[0].rsplit("/", 1)[0]
-    else:
+    def finished(attempts: str) -> str | None:
+        markers = fs.matching(spark, f"{attempts}*/_SUCCESS")
+        return markers[0].rsplit("/", 1)[0] if markers else None
+
+    delivered = finished(f"{output_dir.rstrip('/')}/{report}")
+    if delivered:
+        return read_pair_report(spark, delivered)
+    staged = finished(f"{root}/attempt-{name}-")
+    if not staged:
         staged = f"{root}/attempt-{name}-{uuid.uuid4().hex}"
         write_pair_users(user_product_pairs(kept), staged)
 
@@ -207,13 +211,10 @@ def run_staged_pair_report(spark: SparkSession, reviews: DataFrame, staging_dir:
               .groupBy("product_a", "product_b")
               .agg(F.count_distinct("user_id").alias("common_users"))
               .where(F.col("common_users") >= min_users))
-    report_attempt = f"{root}/report-{uuid.uuid4().hex}"
+    delivered = f"{output_dir.rstrip('/')}/{report}{uuid.uuid4().hex}"
     line = F.format_string("%s %s\t%d", "product_a", "product_b", "common_users")
-    write_sorted_text(counts, report_attempt, line, ["product_a", "product_b"])
-    spark.createDataFrame([(output_dir,)], "value string").write.mode("append").text(delivered)
-    if not fs.rename(spark, report_attempt, output_dir):
-        raise FileExistsError(f"{output_dir} appeared while the report was written; it is in {report_attempt}")
-    return read_pair_report(spark, output_dir)
+    write_sorted_text(counts, delivered, line, ["product_a", "product_b"])
+    return read_pair_report(spark, delivered)
 
 
 def product_pair_common_users_staged(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,15 +48,3 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath()) for s in fs.listStatus(p))
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Move a finished folder into place; False if the destination appeared meanwhile."""
-    fs, s = _fs_and_path(spark, src)
-    _, d = _fs_and_path(spark, dst)
-    if fs.exists(d):
-        return False
-    parent = d.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    return bool(fs.rename(s, d))

@@ -58,7 +58,7 @@ def test_ingest_and_staged_pairs_from_text_exports(spark, exports, tmp_path):
     assert read_ingested(spark, f"{tmp_path}/ingested").count() == 5
     assert read_ingested(spark, f"{tmp_path}/ingested", "quarantine").count() == 1
     assert main(["--text", "staged-pairs", source, f"{tmp_path}/work", f"{tmp_path}/pairs"]) == 0
-    assert lines_of(f"{tmp_path}/pairs") == ["P1 P2\t2"]
+    assert lines_of(f"{tmp_path}/pairs/report-*") == ["P1 P2\t2"]
     assert main(["nonsense"]) == 2
 
 
@@ -79,3 +79,16 @@ def test_ids_with_two_scores_are_not_learned_from(spark):
     rows = [(1, 5, "good"), (1, 9, "good"), (2, 4, "fine"), (2, 4, "fine"), (3, 9, "odd"), (4, 2, None), (5, None, "none")]
     table = spark.createDataFrame(rows, "review_id long, score int, summary string")
     assert [tuple(r) for r in labelled_reviews(table).collect()] == [(2, "fine", 1.0)]
+
+
+def test_half_delivered_report_is_written_again(spark, tmp_path):
+    reviews = spark.createDataFrame([("u", "a"), ("u", "b"), ("v", "a"), ("v", "b")], "user_id string, product_id string")
+    run = lambda: [tuple(r) for r in epoch.run_staged_pair_report(spark, reviews, f"{tmp_path}/stage", f"{tmp_path}/out").collect()]
+    assert run() == [("a", "b", 2)]
+    # Without its marker, the report looks as after a stop on the way.
+    marker, = tmp_path.glob("out/report-*/_SUCCESS")
+    marker.rename(tmp_path / "marker")
+    part = next(p for p in marker.parent.glob("part-*") if p.stat().st_size)
+    part.rename(tmp_path / "part")
+    assert run() == [("a", "b", 2)]
+    assert len(list(tmp_path.glob("out/report-*"))) == 2

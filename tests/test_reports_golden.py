@@ -94,7 +94,7 @@ def test_staged_pair_report_reruns(spark, scratch_dir):
     again = epoch.run_staged_pair_report(spark, reviews, f"{scratch_dir}/stage", f"{scratch_dir}/out")
     expected = {("P1", "P2", 2), ("P1", "P3", 1), ("P2", "P3", 1), ("P5", "P6", 1), ("P6", "P7", 1)}
     assert {tuple(r) for r in first.collect()} == expected == {tuple(r) for r in again.collect()}
-    lines = [r.line for r in read_lines_in_order(spark, f"{scratch_dir}/out").orderBy("line_no").collect()]
+    lines = [r.line for r in read_lines_in_order(spark, f"{scratch_dir}/out/report-*").orderBy("line_no").collect()]
     assert lines == ["P1 P2\t2", "P1 P3\t1", "P2 P3\t1", "P5 P6\t1", "P6 P7\t1"]
 
 
