@@ -41,7 +41,7 @@ def leading_reviewers(edges: DataFrame, min_percent: int, min_users: int, user:
     return placed.join(leading, [product, "_d", "_bucket"]).select(user, product, "n")
 
 
-def products_sharing_reviewers(reviews: DataFrame, min_percent: int = 50, min_users: int = 2, user: str = "user_id",
+def products_sharing_reviewers(reviews: DataFrame, min_percent: int = 10, min_users: int = 2, user: str = "user_id",
                                product: str = "product_id") -> DataFrame:
     """Pairs of products that share ``min_percent`` of their reviewers, and ``min_users`` at least.
 

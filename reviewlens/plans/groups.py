@@ -10,7 +10,7 @@ from reviewlens.plans.tables import review_rows
 
 
 def products_with_similar_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of products that share at least half of their reviewers."""
+    """Pairs of products that share at least a tenth of their reviewers."""
     return similarity.products_sharing_reviewers(filter_required_fields(review_rows(spark, tables_dir)))
 
 
