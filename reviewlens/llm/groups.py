@@ -1,9 +1,10 @@
 """Comparing the members of groups of any size, and joining what was linked.
 
 ``deal_to_tasks`` lets every two members of a group meet in some task while no
-task gets more than two blocks of it. ``link_members`` finds, inside such a task,
-links that connect the same members as all links would, and ``connect`` joins
-links from all tasks to components.
+task gets more than two blocks of it. Where only components are wanted,
+``link_groups`` gets by with far fewer meetings. ``link_members`` finds, inside a
+task, links that connect the same members as all links would, and ``connect``
+joins links from all tasks to components.
 """
 
 from __future__ import annotations
@@ -81,23 +82,75 @@ def by_task(rows: DataFrame, work: Callable[[pa.Table], Sequence], names: tuple[
 
 
 def link_members(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """A spanning forest of the link graph over members 0 to n - 1.
+    """(first, other) for every member that can be reached over links from an earlier one, of 0 to n - 1.
 
-    ``linked(i, rest)`` tells which of ``rest`` are linked with i. Members that
-    have been reached are not compared again, so a group of alike members needs
-    little more than one comparison each, and nothing is missed.
+    ``first`` is the component's first member. ``linked(i, rest)`` tells which of
+    ``rest`` are linked with i. Members that have been reached are not compared
+    again, so a group of alike members needs little more than one comparison each,
+    and nothing is missed.
     """
-    unreached, forest = np.arange(n), []
+    unreached, stars = np.arange(n), []
     while len(unreached):
-        queue, unreached = [int(unreached[0])], unreached[1:]
+        first = int(unreached[0])
+        queue, unreached = [first], unreached[1:]
         while queue and len(unreached):
             i = queue.pop()
             hit = linked(i, unreached)
             found = unreached[hit].tolist()
-            forest += [(i, j) for j in found]
+            stars += [(first, j) for j in found]
             queue += found
             unreached = unreached[~hit]
-    return forest
+    return stars
+
+
+def link_groups(members: DataFrame, group: str, details: DataFrame, work: Callable[[pa.Table], Sequence],
+                block_rows: int, weight: str | None = None, block_weight: int = 1) -> DataFrame:
+    """Links (a, b) that connect the members of every group as all their links would.
+
+    ``members`` has a row for each group and doc_id, and ``details`` what ``work``
+    needs to know of a doc_id. ``work`` gets the rows of a task and returns links as
+    ``link_members`` finds them, with members in the order of their doc_id.
+
+    A group of up to ``block_rows`` is one task. A larger one is cut into blocks,
+    and its smallest doc_id, the centre, joins each of them. Members that turn out
+    to be connected with the centre need not meet again, so a large group of alike
+    members is sent about once. Only the others go on to meet all blocks.
+    With a ``weight`` column, blocks also hold about ``block_weight`` of it at most.
+    """
+    def blocks():
+        rows = F.count(F.lit(1)) / block_rows
+        return F.ceil(F.greatest(rows, F.sum(weight) / block_weight) if weight else rows)
+
+    def block_of(member, count, kind="block"):
+        return F.pmod(F.xxhash64(member, F.lit(kind)), F.col(count))
+
+    def numbers(count):
+        return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+    def links(tasks):
+        return stored(by_task(tasks.join(details, "doc_id"), work, ("a", "b")))
+
+    sizes = (members.groupBy(group).agg(F.count(F.lit(1)).alias("n"), blocks().alias("blocks"),
+                                        F.min("doc_id").alias("centre")).where("n > 1").drop("n"))
+    placed = stored(members.join(sizes, group).withColumn("block", block_of("doc_id", "blocks")))
+    centres = (placed.where("blocks > 1 AND doc_id = centre")
+               .select("doc_id", group, F.explode(F.array_remove(numbers("blocks"), F.col("block"))).alias("block")))
+    found = links(placed.select("doc_id", group, "block").unionByName(centres)
+                  .select("doc_id", F.xxhash64(group, "block").alias("task")))
+
+    others = stored(placed.where("blocks > 1 AND doc_id <> centre")
+                    .join(found.select(F.col("a").alias("centre"), F.col("b").alias("doc_id")), ["centre", "doc_id"],
+                          "left_anti"))
+    if others.isEmpty():
+        return found
+    parts = others.groupBy(group).agg(blocks().alias("parts"))
+    # In its own block, a member is there already.
+    visitors = (others.join(parts, group).withColumn("part", block_of("doc_id", "parts", "part"))
+                .select("doc_id", group, "part",
+                        F.explode(F.array_remove(numbers("blocks"), F.col("block"))).alias("block")))
+    hosts = placed.join(parts, group).select("doc_id", group, F.explode(numbers("parts")).alias("part"), "block")
+    return found.unionByName(links(hosts.unionByName(visitors)
+                                   .select("doc_id", F.xxhash64(group, "part", "block").alias("task"))))
 
 
 def connect(links: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.groups import by_task, connect, deal_to_tasks, link_members
+from reviewlens.llm.groups import connect, link_groups, link_members
 from reviewlens.llm.hashing import SPACED, mix, seeded, split_words, text_chunks, word_windows
 from reviewlens.llm.storage import stored
 
@@ -101,15 +101,17 @@ def _similar_signatures(percent: int):
     least = (percent / 100 - TOLERANCE) * SIGNATURE
 
     def work(rows: pa.Table) -> list:
+        rows = rows.sort_by("doc_id")
         ids = rows["doc_id"].to_pylist()
         table = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16).reshape(len(ids), SIGNATURE)
-        forest = link_members(len(ids), lambda i, rest: (table[rest] == table[i]).sum(1) >= least)
-        return list(zip(*((ids[i], ids[j]) for i, j in forest)))
+        links = link_members(len(ids), lambda i, rest: (table[rest] == table[i]).sum(1) >= least)
+        return list(zip(*((ids[i], ids[j]) for i, j in links)))
     return work
 
 
 def _similar_sets(percent: int):
     def work(rows: pa.Table) -> list:
+        rows = rows.sort_by("doc_id")
         ids = rows["doc_id"].to_pylist()
         sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"].to_pylist()]
         sizes = np.array([len(s) for s in sets])
@@ -158,14 +160,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
                .agg(F.min("doc_id").alias("first_id")))
     members = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     bands = members.select("doc_id", F.explode("bands").alias("band"))
-    meeting = deal_to_tasks(bands, "band", "doc_id", BLOCK_ROWS).join(members.select("doc_id", "signature"), "doc_id")
-    alike = by_task(meeting, _similar_signatures(similarity_percent), ("a", "b"))
+    alike = link_groups(bands, "band", members.select("doc_id", "signature"), _similar_signatures(similarity_percent),
+                        BLOCK_ROWS)
     families = stored(connect(alike).select(F.col("node").alias("doc_id"), F.col("root").alias("family")))
     sets = (texts.join(families.select("doc_id"), "doc_id", "left_semi")
             .mapInArrow(_shingle_sets(shingle_words), "doc_id long, shingles binary"))
-    meeting = deal_to_tasks(families.join(members.select("doc_id", "n_shingles"), "doc_id"), "family", "doc_id",
-                            BLOCK_ROWS, "n_shingles", BLOCK_SHINGLES).select("doc_id", "task")
-    links = by_task(meeting.join(sets, "doc_id"), _similar_sets(similarity_percent), ("a", "b"))
+    links = link_groups(families.join(members.select("doc_id", "n_shingles"), "doc_id"), "family", sets,
+                        _similar_sets(similarity_percent), BLOCK_ROWS, "n_shingles", BLOCK_SHINGLES)
     roots = connect(links).select(F.col("node").alias("first_id"), "root")
     joined = classes.join(roots, "first_id", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("root", "first_id").alias("_root"))

@@ -60,6 +60,21 @@ def test_near_duplicates_in_blocks(documents, texts, monkeypatch, limit, value):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain.near_duplicates(texts, 4)
 
 
+def test_a_large_group_of_alike_members_is_sent_about_once(spark):
+    # Members 0 to 599 are all linked, 600 only with 599, and 601 with nothing.
+    def work(rows):
+        ids = np.sort(rows["doc_id"].to_numpy())
+        alike = lambda i, rest: (np.maximum(ids[i], ids[rest]) < 600) | (ids[i] + ids[rest] == 1199)
+        links = [(int(ids[i]), int(ids[j])) for i, j in groups.link_members(len(ids), alike)]
+        return list(zip(*links, (-1, len(ids))))
+
+    members = spark.range(602).select(groups.F.lit(7).alias("team"), groups.F.col("id").alias("doc_id"))
+    found = groups.link_groups(members, "team", members.select("doc_id"), work, 20).collect()
+    assert sum(r.b for r in found if r.a < 0) < 3 * 602
+    links = spark.createDataFrame([r for r in found if r.a >= 0])
+    assert {r.node: r.root for r in groups.connect(links).collect()} == dict.fromkeys(range(601), 0)
+
+
 def test_signatures_estimate_similarity():
     words = split_words([" ".join(map(str, range(2000))).encode()], SPACED).hashes
     a, b = (minhash.super_min_hash(np.sort(words[s])) for s in (slice(0, 900), slice(100, 1000)))
