@@ -64,7 +64,11 @@ def test_a_large_group_of_alike_members_is_sent_about_once(spark):
     # Members 0 to 599 are all linked, 600 only with 599, and 601 with nothing.
     def work(rows):
         ids = np.sort(rows["doc_id"].to_numpy())
-        alike = lambda i, rest: (np.maximum(ids[i], ids[rest]) < 600) | (ids[i] + ids[rest] == 1199)
+
+        def alike(i, rest):
+            low, high = np.minimum(ids[i], ids[rest]), np.maximum(ids[i], ids[rest])
+            return (high < 600) | (low == 599) & (high == 600)
+
         links = [(int(ids[i]), int(ids[j])) for i, j in groups.link_members(len(ids), alike)]
         return list(zip(*links, (-1, len(ids))))
 
