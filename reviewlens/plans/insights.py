@@ -9,7 +9,7 @@ from reviewlens.functions.dates import SECONDS_PER_DAY, epoch_year, in_int32_ran
 from reviewlens.functions.numbers import parse_int32
 from reviewlens.functions.text import summary_words
 from reviewlens.operators.filters import filter_required_fields
-from reviewlens.operators.pairs import common_users_per_pair, distinct_edges
+from reviewlens.operators.pairs import distinct_edges, self_pairs
 from reviewlens.plans.tables import epoch_lines, iso_lines, review_rows
 from reviewlens.sources.lines import split_fields, well_formed
 
@@ -55,12 +55,17 @@ def word_scores(reviews: DataFrame) -> DataFrame:
 
 
 def most_similar_products(reviews: DataFrame, k: int = 10) -> DataFrame:
-    """For every product, the k products whose reviewers overlap most with its own (Jaccard similarity)."""
+    """For every product, the k products whose reviewers overlap most with its own (Jaccard similarity).
+
+    The pairs are shuffled once, to be counted. A popular product's reviewers are
+    split by adaptive execution where its size is looked up, and only the k best
+    rows of each task go on to the last ranking.
+    """
     edges = distinct_edges(filter_required_fields(reviews))
     reach = edges.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    shared = (common_users_per_pair(edges)
-              .join(reach.select(F.col("product_id").alias("product_a"), F.col("n").alias("n_a")), "product_a")
-              .join(reach.select(F.col("product_id").alias("product_b"), F.col("n").alias("n_b")), "product_b")
+    # Edges are far fewer than pairs, so they carry the sizes that the pairs need.
+    pairs = self_pairs(edges.join(reach, "product_id"), carry=("n",))
+    shared = (pairs.groupBy("product_a", "product_b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("common_users"))
               .withColumn("similarity", F.col("common_users") / (F.col("n_a") + F.col("n_b") - F.col("common_users"))))
     ways = [shared.select(F.col(a).alias("product_id"), F.col(b).alias("similar_product_id"), "common_users", "similarity")
             for a, b in (("product_a", "product_b"), ("product_b", "product_a"))]
