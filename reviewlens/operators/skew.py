@@ -8,8 +8,8 @@ map-side partial aggregation, so it is skew-free), their rows are spread over
 several salt buckets, and only the per-key side is replicated for them.
 
 Every key above the threshold is split, however many there are. The hot-key
-table is joined without a hint, so adaptive execution broadcasts it only when
-its measured size is small.
+table holds at most one key per ``threshold`` rows, so it is broadcast: the rows
+are then shuffled once, not a second time only to find out which keys are hot.
 """
 
 from __future__ import annotations
@@ -30,26 +30,36 @@ def hot_keys(key_counts: DataFrame, key: str | list[str], count_col: str,
     return key_counts.where(F.col(count_col) > threshold).select(*keys, count_col)
 
 
+def salted_rows(rows: DataFrame, key: str, salt_by: list[Column | str], hot: DataFrame,
+                salts: int = DEFAULT_SALTS, salt: str = "_salt") -> DataFrame:
+    """``rows`` with a salt in ``[0, salts)`` from a hash of ``salt_by`` for hot keys, and 0 for all others."""
+    flag = F.broadcast(hot.select(key).withColumn("_hot", F.lit(True)))
+    salt_cols = [F.col(c) if isinstance(c, str) else c for c in salt_by]
+    return (rows.join(flag, key, "left")
+                .withColumn(salt, F.when(F.col("_hot"), F.pmod(F.xxhash64(*salt_cols), F.lit(salts)))
+                                   .otherwise(F.lit(0).cast("bigint")))
+                .drop("_hot"))
+
+
+def salted_values(per_key: DataFrame, key: str, hot: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """``per_key`` with ``_salt``: one row per salt for hot keys, one with salt 0 for all others."""
+    flag = F.broadcast(hot.select(key).withColumn("_hot", F.lit(True)))
+    return (per_key.join(flag, key, "left")
+                   .withColumn("_salt", F.explode(
+                       F.when(F.col("_hot"), F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint")))
+                        .otherwise(F.array(F.lit(0).cast("bigint")))))
+                   .drop("_hot"))
+
+
 def salted_join(rows: DataFrame, per_key: DataFrame, key: str, salt_by: list[Column | str],
                 hot: DataFrame, salts: int = DEFAULT_SALTS, how: str = "inner") -> DataFrame:
     """Join ``per_key`` (unique in ``key``) onto ``rows`` without a hot-key task.
 
-    Rows of hot keys get a salt in ``[0, salts)`` from a hash of ``salt_by``;
-    all other rows get salt 0. ``per_key`` rows of hot keys are replicated
-    once per salt. The join is then an equi-join on (key, salt).
+    Rows of hot keys are spread over salts, and ``per_key`` rows of hot keys
+    are replicated once per salt. The join is then an equi-join on (key, salt).
     """
-    flag = hot.select(key).withColumn("_hot", F.lit(True))
-    salt_cols = [F.col(c) if isinstance(c, str) else c for c in salt_by]
-    salted_rows = (rows.join(flag, key, "left")
-                       .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*salt_cols), F.lit(salts)))
-                                             .otherwise(F.lit(0).cast("bigint")))
-                       .drop("_hot"))
-    replicated = (per_key.join(flag, key, "left")
-                         .withColumn("_salt", F.explode(
-                             F.when(F.col("_hot"), F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint")))
-                              .otherwise(F.array(F.lit(0).cast("bigint")))))
-                         .drop("_hot"))
-    return salted_rows.join(replicated, [key, "_salt"], how).drop("_salt")
+    return salted_rows(rows, key, salt_by, hot, salts).join(
+        salted_values(per_key, key, hot, salts), [key, "_salt"], how).drop("_salt")
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, salt_by: list[Column | str],

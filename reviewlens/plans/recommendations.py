@@ -49,7 +49,7 @@ def related_products(surprises: DataFrame, k: int) -> DataFrame:
 
 
 def _places(quality: DataFrame) -> DataFrame:
-    """product_id and its place among all products, 1 for the best; no task ranks them all."""
+    """product_id, better and its place among all products, 1 for the best; no task ranks them all."""
     order = [F.round("better", 6).desc(), F.col("product_id")]
     parts = _written(quality.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -57,7 +57,7 @@ def _places(quality: DataFrame) -> DataFrame:
                .select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))
     inside = F.row_number().over(Window.partitionBy("part").orderBy(*order))
     return parts.withColumn("inside", inside).join(offsets, "part").select(
-        "product_id", (F.col("before") + F.col("inside")).alias("place"))
+        "product_id", "better", (F.col("before") + F.col("inside")).alias("place"))
 
 
 def recommend_products(reviews: DataFrame, k: int = 10, related: int = RELATED_PRODUCTS) -> DataFrame:
@@ -80,26 +80,32 @@ def recommend_products(reviews: DataFrame, k: int = 10, related: int = RELATED_P
         F.count(F.lit(1)).alias("n")))
     kindness = users.select("user_id", "kinder")
     surprises = _written(join_per_key(rated, kindness, "user_id", ["product_id"], users.select("user_id", "n"))
-                 .select("user_id", "product_id", (F.col("score") - mean - F.col("better") - F.col("kinder")).alias("surprise")))
+                 .select("user_id", "product_id", "kinder",
+                         (F.col("score") - mean - F.col("better") - F.col("kinder")).alias("surprise")))
 
-    near = related_products(surprises, related).groupBy("product_id").agg(
-        F.collect_list(F.struct(F.col("other_id").alias("product_id"), "relation")).alias("near"))
+    # Votes and places carry all that the expected score needs, so candidates meet once and are joined with nothing afterwards.
+    relations = _written(related_products(surprises, related))
+    near = join_per_key(relations, quality.withColumnRenamed("product_id", "other_id"), "other_id", ["product_id"]).groupBy("product_id").agg(
+        F.collect_list(F.struct(F.col("other_id").alias("product_id"), "relation", "better")).alias("near"))
     votes = (join_per_key(surprises, near, "product_id", ["user_id"], products.select("product_id", "n"))
-             .select("user_id", "surprise", F.inline("near")))
+             .select("user_id", "kinder", "surprise", F.inline("near")))
     personal = _written(votes.groupBy("user_id", "product_id").agg(
-        (F.sum(F.col("relation") * F.col("surprise")) / (F.sum(F.abs("relation")) + 1)).alias("taste")))
+        (F.sum(F.col("relation") * F.col("surprise")) / (F.sum(F.abs("relation")) + 1)).alias("taste"),
+        F.max("better").alias("better"), F.max("kinder").alias("kinder")))
     # Known products and those that taste puts lower leave their places to the next best ones.
     skipped = personal.where(F.round("taste", 6) < 0).select("user_id")
-    reach = known.select("user_id").unionByName(skipped).groupBy("user_id").agg((F.count(F.lit(1)) + k).alias("reach"))
-    wanted = reach.select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), "reach")).alias("place"))
+    reach = (known.select("user_id").unionByName(skipped).withColumn("more", F.lit(1))
+             .unionByName(kindness.withColumn("more", F.lit(0)), allowMissingColumns=True)
+             .groupBy("user_id").agg((F.sum("more") + k).alias("reach"), F.max("kinder").alias("kinder")))
+    wanted = reach.select("user_id", "kinder", F.explode(F.sequence(F.lit(1).cast("long"), "reach")).alias("place"))
     overall = (join_per_key(wanted, _written(_places(quality)), "place", ["user_id"])
-               .select("user_id", "product_id", F.lit(0.0).alias("taste")))
+               .select("user_id", "product_id", F.lit(0.0).alias("taste"), "better", "kinder"))
 
-    candidates = _written(personal.unionByName(overall).groupBy("user_id", "product_id").agg(F.sum("taste").alias("taste"))
-                          .join(known, ["user_id", "product_id"], "left_anti"))
-    complete = join_per_key(join_per_key(candidates, quality, "product_id", ["user_id"], how="left"),
-                            kindness, "user_id", ["product_id"], how="left")
-    expected = mean + F.coalesce("better", F.lit(0.0)) + F.coalesce("kinder", F.lit(0.0)) + F.col("taste")
+    complete = (personal.unionByName(overall).unionByName(known.withColumn("known", F.lit(True)), allowMissingColumns=True)
+                .groupBy("user_id", "product_id").agg(F.sum("taste").alias("taste"), F.max("better").alias("better"),
+                                                      F.max("kinder").alias("kinder"), F.max("known").alias("known"))
+                .where(F.col("known").isNull()))
+    expected = mean + F.col("better") + F.coalesce("kinder", F.lit(0.0)) + F.col("taste")
     order = Window.partitionBy("user_id").orderBy(F.desc("expected_score"), "product_id")
     return (complete.select("user_id", "product_id", F.round(expected, 6).alias("expected_score"))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

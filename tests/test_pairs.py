@@ -98,3 +98,10 @@ def test_report_projections_read_only_their_columns(spark, sf0001):
     assert project_review_fields(rows, "pairs").columns == ["user_id", "product_id"]
     plan = project_review_fields(rows, "scores")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<product_id:string,score:int,review_time:bigint>" in plan
+
+
+def test_rows_are_shuffled_once_to_meet_their_values(spark):
+    rows = spark.range(1000).select((F.col("id") % 7).alias("key"), "id").checkpoint()
+    values = rows.groupBy("key").agg(F.max("id").alias("most"))
+    plan = join_per_key(rows, values, "key", ["id"], threshold=100)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") >= 2 and plan.count("SortMergeJoin") <= 1
