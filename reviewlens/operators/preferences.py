@@ -5,8 +5,9 @@ Strengths make all comparisons together most probable when a product of strength
 s beats one of strength t with probability s / (s + t). One win and one loss
 against an imaginary product of strength 1 keep them finite and comparable.
 
-They are the fixed point of a simple update. The update alone would need hundreds
-of rounds, so each round also combines the last few ones (Anderson acceleration).
+Each round moves every strength by a Newton step towards the one that fits its
+product's wins, given all others, and combines the last few rounds (Anderson
+acceleration); the steps alone would need many more rounds.
 The driver sees only sums over all products.
 """
 
@@ -17,8 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.pairs import self_pairs
-from reviewlens.operators.skew import hot_keys, join_per_key, salted_join
-from reviewlens.session import stored
+from reviewlens.operators.skew import hot_keys, salted_rows, salted_values
+from reviewlens.session import bucketed, stored
 
 # Rounds whose steps are combined.
 MEMORY = 10
@@ -50,27 +51,33 @@ def strengths(meetings: DataFrame, records: DataFrame) -> DataFrame:
     """``records`` (product, wins, losses) with ``strength``; ``meetings`` has (product, other, n) in both directions."""
     met = meetings.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
     hot = stored(hot_keys(met, "product", "n"), "hot-products")
-    no_hot = hot.isEmpty()
-
-    def with_strength(rows: DataFrame, x: DataFrame, key: str, other: str) -> DataFrame:
-        return rows.join(x, key) if no_hot else salted_join(rows, x, key, [other], hot.withColumnRenamed("product", key))
+    hot_others = hot.withColumnRenamed("product", "other")
+    # Meetings wait where the strengths of ``other`` arrive, and know where to go on to.
+    dealt = salted_rows(salted_rows(meetings, "product", ["other"], hot, salt="own_salt"), "other", ["product"], hot_others)
+    dealt = bucketed(dealt.repartition("other", "_salt"), "dealt-meetings", ["other", "_salt"])
 
     # ``x`` is the logarithm of the strength. ``steps`` and ``images`` hold the latest rounds, unused places zeros.
     places = MEMORY + 1
     zeros = F.array_repeat(F.lit(0.0), places)
-    state = stored(records.withColumn("x", F.log((F.col("wins") + 1) / (F.col("losses") + 1)))
-                   .withColumn("steps", zeros).withColumn("images", zeros), "strengths")
+    state = bucketed(records.withColumn("x", F.log((F.col("wins") + 1) / (F.col("losses") + 1)))
+                     .withColumn("steps", zeros).withColumn("images", zeros), "strengths", ["product"])
     for k in range(1, MAX_ROUNDS + 1):
         x = state.select("product", F.exp("x").alias("s"))
-        both = with_strength(with_strength(meetings, x, "product", "other"), x.toDF("other", "t"), "other", "product")
-        expected = both.groupBy("product").agg(F.sum(F.col("n") / (F.col("s") + F.col("t"))).alias("_e"))
-        image = F.log((F.col("wins") + 1) / (F.col("_e") + 2 / (F.exp("x") + 1)))
+        sent = (dealt.join(salted_values(x.toDF("other", "t"), "other", hot_others), ["other", "_salt"])
+                .select("product", F.col("own_salt").alias("_salt"), "n", "t"))
+        both = sent.join(salted_values(x, "product", hot), ["product", "_salt"])
+        won = F.col("s") / (F.col("s") + F.col("t"))
+        expected = both.groupBy("product").agg(F.sum(F.col("n") * won).alias("_e"), F.sum(F.col("n") * won * (1 - won)).alias("_slope"))
+        # What the imaginary product adds is a win and a loss, so two meetings.
+        lone = F.exp("x") / (F.exp("x") + 1)
+        step = (F.col("wins") + 1 - F.col("_e") - 2 * lone) / (F.col("_slope") + 2 * lone * (1 - lone))
+        image = F.col("x") + F.greatest(F.lit(-1.0), F.least(F.lit(1.0), step))
         latest = lambda name, value: F.slice(F.concat(F.array(value), name), 1, places)
-        moved = stored(state.join(expected, "product").withColumn("_g", image)
-                       .withColumn("steps", latest("steps", F.col("_g") - F.col("x")))
-                       .withColumn("images", latest("images", F.col("_g"))).drop("x", "_e", "_g"), "strengths")
-        step = [F.col("steps")[i] for i in range(places)]
-        largest, *sums = moved.agg(F.max(F.abs(step[0])), *[F.sum(a * b) for i, a in enumerate(step) for b in step[i:]]).first()
+        moved = bucketed(state.join(expected, "product").withColumn("_g", image)
+                         .withColumn("steps", latest("steps", F.col("_g") - F.col("x")))
+                         .withColumn("images", latest("images", F.col("_g"))).drop("x", "_e", "_slope", "_g"), "strengths", ["product"])
+        past = [F.col("steps")[i] for i in range(places)]
+        largest, *sums = moved.agg(F.max(F.abs(past[0])), *[F.sum(a * b) for i, a in enumerate(past) for b in past[i:]]).first()
         if largest is None or largest < TOLERANCE:
             break
         gram = np.zeros((places, places))

@@ -4,10 +4,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlens.operators.cores import reviewer_core_groups
 from reviewlens.operators.names import same_person_accounts
 from reviewlens.operators.preferences import preference_ranking, ranked
+from reviewlens.session import bucketed
 
 
 def plain_core_groups(edges):
@@ -75,6 +77,13 @@ def test_strengths_satisfy_their_equations(spark):
     assert preference_ranking(table.limit(0)).count() == 0
 
 
+def test_buckets_are_joined_where_they_are(spark):
+    table = bucketed(spark.range(100).select((F.col("id") % 7).alias("key"), "id"), "test-buckets", ["key"])
+    joined = table.join(spark.range(7).select(F.col("id").alias("key"), F.rand().alias("value")).hint("merge"), "key")
+    assert joined.count() == 100
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_ranks_across_slices(spark):
     values = [random.Random(5).lognormvariate(0, 3) for _ in range(200)]
     rows = ranked(spark.createDataFrame([(v,) for v in values], "v double"), "v").collect()
