@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.operators.skew import hot_keys, salted_join
-from reviewlens.session import checkpoint_root
+from reviewlens.operators.skew import hot_keys, salted_join, salted_rows, salted_values
+from reviewlens.session import bucketed, checkpoint_root
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -37,24 +37,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                   .checkpoint())
     out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
     hot_sources = hot_keys(out_degree, "src", "n").checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    # Links stay where the labels of their sources arrive, so that a round shuffles labels only.
+    dealt = bucketed(salted_rows(links, "src", ["dst"], hot_sources).repartition("src", "_salt"), "links", ["src", "_salt"])
+    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label"), F.lit(True).alias("changed")).checkpoint()
 
     while True:
-        neighbour_labels = salted_join(
-            links, labels.select(F.col("node").alias("src"), F.col("label").alias("src_label")),
-            "src", ["dst"], hot_sources)
-        offered = neighbour_labels.select(F.col("dst").alias("node"), F.col("src_label").alias("label"))
-        spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        # Neighbours already know a label that has not changed since the last round.
+        news = labels.where("changed").select(F.col("node").alias("src"), F.col("label").alias("src_label"))
+        offered = dealt.join(salted_values(news, "src", hot_sources), ["src", "_salt"]).select(
+            F.col("dst").alias("node"), F.col("src_label").alias("label"))
+        spread = (labels.select("node", "label", F.col("label").alias("old")).unionByName(offered, allowMissingColumns=True)
+                  .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old")).checkpoint())
         # Labels shared by many nodes are hot keys of the pointer-jumping join.
         hot_labels = hot_keys(spread.groupBy("label").agg(F.count(F.lit(1)).alias("n")), "label", "n").checkpoint()
         jumped = salted_join(
             spread, spread.select(F.col("node").alias("label"), F.col("label").alias("label_of_label")),
             "label", ["node"], hot_labels)
-        new_labels = (jumped.select("node", F.least("label", "label_of_label").alias("label"))
-                            .checkpoint())
-        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "node")
-                             .where(F.col("label") != F.col("old"))
-                             .limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+        least = F.least("label", "label_of_label")
+        labels = jumped.select("node", least.alias("label"), F.coalesce(least != F.col("old"), F.lit(True)).alias("changed")).checkpoint()
+        if labels.where("changed").isEmpty():
+            return labels.select("node", F.col("label").alias("component"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from reviewlens.operators import components as connected
 from reviewlens.plans import components, epoch, model, sketches
 from reviewlens.plans.tables import review_rows
 
@@ -35,6 +36,21 @@ def test_components_match_union_find(spark, sf0001):
     assert got == want
 
 
+def test_only_changed_labels_are_sent(spark, monkeypatch):
+    sent, plain = [], connected.salted_values
+
+    def counted(per_key, *args):
+        sent.append(per_key.count())
+        return plain(per_key, *args)
+
+    monkeypatch.setattr(connected, "salted_values", counted)
+    links = spark.createDataFrame([(f"n{i:02}", f"n{i + 1:02}") for i in range(30)] + [("x", "y")], "src string, dst string")
+    nodes = links.selectExpr("src as node").union(links.selectExpr("dst as node"))
+    found = connected.connected_components(nodes, links).collect()
+    assert {r.node: r.component for r in found} == {f"n{i:02}": "n00" for i in range(31)} | {"x": "x", "y": "x"}
+    assert sent[0] == 33 and sent[-1] < 33
+
+
 def test_components_of_a_long_chain(spark):
     # Made-up chain P00-U00-P01-U01-...: one component whose label must travel far.
     data = []
