distinctive_words_per_product: count words once and look up common words without a shuffle

Symptom: The query shuffled many times the data it reads: 227 MB written and 458 MB read for 0.03 GB of reviews.
Evidence: Totals and hot-key counts use different columns of the word counts, so Spark planned two scans that split all texts and shuffled all words (60 and 50 MB), and read them again for every total.
Fix: The counts per product and word are stored once, and all totals start from them. Totals of common words, never more than 20,000, are broadcast; only counts of rare words are shuffled to theirs.
Effect: at 1 GB of input CPU 863 -> 644 s, shuffle 2.48 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 1.23 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 471 -> 471 MB; at 6 GB of input CPU 4766 -> 2808 s, shuffle 18.15 -> 9.21 GB, spill 2.77 -> 2.89 GB, read 2.67 -> 7.37 GB, longest task 58 -> 68 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 866 -> 566 s, shuffle 2.11 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 1.06 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 471 -> 403 MB.

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.text import leading_word, summary_words
 from reviewlens.operators.skew import join_per_key
+from reviewlens.session import stored
+
+# A word is common if it makes up more than one in so many of all occurrences, so there are never more such words.
+MAX_COMMON_WORDS = 20_000
 
 
 def summary_tokens(df: DataFrame, keep: tuple[str, ...] = (), col: str = "summary") -> DataFrame:
@@ -67,13 +71,21 @@ def distinctive_words(words: DataFrame, k: int = 10, group: str = "product_id",
     ``words`` has one row per occurrence. The weight is the log-likelihood ratio
     of the word's rate inside the group and outside of it. Only words that are
     more frequent inside qualify.
+
+    The counts are stored, as totals and hot keys need different columns of them:
+    the texts are split and their words shuffled only once. Totals of common words
+    are broadcast, so only the counts of rare words are shuffled to their totals.
     """
-    here = words.groupBy(group, item).agg(F.count(F.lit(1)).alias("occurrences"))
+    here = stored(words.groupBy(group, item).agg(F.count(F.lit(1)).alias("occurrences")), "distinctive-words")
     overall = here.groupBy(item).agg(F.sum("occurrences").alias("_everywhere"), F.count(F.lit(1)).alias("_groups"))
     size = here.groupBy(group).agg(F.sum("occurrences").alias("_n"), F.count(F.lit(1)).alias("_words"))
-    joined = join_per_key(here, overall.drop("_groups"), item, [group], overall.select(item, "_groups"), "_groups")
+    total = here.agg(F.sum("occurrences")).scalar()
+    common = F.broadcast(overall.where(F.col("_everywhere") * MAX_COMMON_WORDS > total).drop("_groups"))
+    rare = join_per_key(here.join(common, item, "left_anti"), overall.drop("_groups"), item, [group],
+                        overall.select(item, "_groups"), "_groups")
+    joined = here.join(common, item).unionByName(rare)
     joined = join_per_key(joined, size.drop("_words"), group, [item], size.select(group, "_words"), "_words")
-    joined = joined.withColumn("_total", here.agg(F.sum("occurrences")).scalar())
+    joined = joined.withColumn("_total", total)
     a, n = F.col("occurrences"), F.col("_n")
     b, m = F.col("_everywhere") - a, F.col("_total") - n
     p = F.col("_everywhere") / F.col("_total")

@@ -1,4 +1,4 @@
-"""Bursts and shifts against all possible courses on small made-up series."""
+"""Bursts, shifts and distinctive words against plain searches on small made-up series."""
 
 import math
 import random
@@ -8,6 +8,9 @@ from itertools import combinations, product
 
 import numpy as np
 
+import pytest
+
+from reviewlens.operators import words
 from reviewlens.operators.bursts import burst_states
 from reviewlens.operators.shifts import score_shifts
 from reviewlens.plans.trends import summary_bursts
@@ -77,3 +80,29 @@ def test_shifts_match_the_best_of_all_divisions(spark):
                      round(r.avg_after, 9)) for r in score_shifts(table.repartition(3), "product_id").collect())
     want = Counter((k, d, round(a, 9), round(b, 9)) for k, rows in series.items() for d, a, b in plain_shifts(rows))
     assert found == want and len(want) > 10
+
+
+def plain_distinctive_words(rows, k):
+    """{(group, rank, word, occurrences, rounded weight)} from (group, word) pairs"""
+    here, everywhere, size = Counter(rows), Counter(w for _, w in rows), Counter(g for g, _ in rows)
+    found = {}
+    for (group, word), a in here.items():
+        b, n, m = everywhere[word] - a, size[group], len(rows) - size[group]
+        if group is not None and word is not None and a * m > b * n:
+            p = (a + b) / (n + m)
+            found.setdefault(group, []).append((-2 * (a * math.log(a / (n * p)) + (b * math.log(b / (m * p)) if b else 0)), word, a))
+    return {(g, r, w, a, round(-x, 6)) for g, best in found.items() for r, (x, w, a) in enumerate(sorted(best)[:k], 1)}
+
+
+@pytest.mark.parametrize("common", [0, 12, 20_000])
+def test_distinctive_words(spark, monkeypatch, common):
+    monkeypatch.setattr(words, "MAX_COMMON_WORDS", common)
+    rng = random.Random(4)
+    # Invented words; groups prefer some of them, and there are groups and words that are null or empty.
+    rows = [(g, f"w{min(int(rng.expovariate(0.2)), 30) + (i % 3 == 0) * 7 * i % 40}") for i, g in
+            enumerate(rng.choices(["a", "b", "B", "", None], [9, 4, 2, 1, 1], k=900))]
+    rows += [("a", None), (None, None), ("b", ""), ("only", "w1"), ("only", "w1")]
+    found = words.distinctive_words(spark.createDataFrame(rows, "product_id string, word string"), 5)
+    assert {(*r[:4], round(r.weight, 6)) for r in found.collect()} == plain_distinctive_words(rows, 5)
+    # Words are taken from their source once; everything else starts from the stored counts.
+    assert "ExistingRDD" not in found._jdf.queryExecution().sparkPlan().toString()
