op7_minhash_near_dedup: sign the documents of a chunk together

Symptom: Signing took most of the query's time: 26 of 40 CPU seconds over 0.51 GB, nearly all of it in Python.
Evidence: Each document ran up to 125 rounds of numpy calls over a few hundred shingles, so much of the time was the cost of the calls. Every round also hashed ranks for positions that could not get smaller any more.
Fix: All shingle sets of a chunk of texts go through the rounds together, finished sets drop out, and ranks are hashed only where they can still lower a position. The signatures are the same, bit by bit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 688 -> 478 s, shuffle 0.74 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.52 GB, longest task 33 -> 16 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 4642 -> 2517 s, shuffle 8.59 -> 7.77 GB, spill 0.00 -> 0.00 GB, read 21.65 -> 21.46 GB, longest task 77 -> 33 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 0.6 GB of input CPU 770 -> 580 s, shuffle 0.68 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.90 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.groups import connect, link_groups, link_members
-from reviewlens.llm.hashing import SPACED, mix, seeded, split_words, text_chunks, word_windows
+from reviewlens.llm.hashing import SPACED, Words, mix, seeded, split_words, text_chunks, word_windows
 from reviewlens.llm.storage import stored
 
 SHINGLE_WORDS = 5
@@ -38,33 +38,45 @@ SLICE = 50_000
 _LEVELS = seeded(2 * SIGNATURE, 9)
 
 
-def shingles(words: np.ndarray, width: int) -> np.ndarray:
-    """Sorted distinct shingles of a text's word hashes; fewer words than ``width`` are one shingle."""
-    return np.unique(word_windows(words, min(width, len(words)))) if len(words) else words
+def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
+    """Sorted distinct shingles of every text; fewer words than ``width`` are one shingle."""
+    windows = word_windows(words.hashes, width)
+    bounds = zip(words.first.tolist(), words.first[1:].tolist())
+    return [np.unique(windows[a:b - width + 1]) if b - a >= width else
+            word_windows(words.hashes[a:b], b - a)[:b - a] for a, b in bounds]
 
 
 def super_min_hash(elements: np.ndarray) -> np.ndarray:
-    """Signature of a set of 64-bit elements: the smallest rank at every position."""
-    ranks = np.full(SIGNATURE, float(SIGNATURE + 1))
+    """Signature of one set of 64-bit elements."""
+    return super_min_hashes(elements, np.zeros(len(elements), np.int64), 1)[0]
+
+
+def super_min_hashes(elements: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """Signatures of ``n`` sets of 64-bit elements, as rows: the smallest rank at every position.
+
+    ``owner`` has the number of each element's set. Sets are signed together, as
+    most of them are too small for arrays of their own.
+    """
+    signatures = np.full((n, SIGNATURE), float(SIGNATURE + 1))
     for start in range(0, len(elements), SLICE):
-        part = elements[start:start + SLICE]
+        part, sets = elements[start:start + SLICE], owner[start:start + SLICE]
+        signed = signatures[sets[0]:sets[-1] + 1]
+        ranks, sets = signed.reshape(-1), sets - sets[0]
         rows = np.arange(len(part))
+        order = np.tile(np.arange(SIGNATURE, dtype=np.uint8), (len(part), 1))
         for level in range(SIGNATURE):
-            if ranks.max() <= level:
+            # Ranks of this level and later ones change nothing in sets that have smaller ones everywhere.
+            rows = rows[(signed.max(1) > level)[sets[rows]]]
+            if not len(rows):
                 break
-            draw = mix(part + _LEVELS[2 * level])
+            draw = mix(part[rows] + _LEVELS[2 * level])
             pick = level + (draw % np.uint64(SIGNATURE - level)).astype(np.int64)
-            if level == 0:
-                position = pick
-            else:
-                if level == 1:
-                    order = np.tile(np.arange(SIGNATURE, dtype=np.uint8), (len(part), 1))
-                    order[rows, position] = 0
-                position = order[rows, pick].astype(np.int64)
-                order[rows, pick] = order[:, level]
-            rank = level + (mix(draw + _LEVELS[2 * level + 1]) >> np.uint64(11)) * 2.0**-53
-            np.minimum.at(ranks, position, rank)
-    return ranks
+            position = sets[rows] * SIGNATURE + order[rows, pick]
+            order[rows, pick] = order[rows, level]
+            lower = ranks[position] > level
+            rank = level + (mix(draw[lower] + _LEVELS[2 * level + 1]) >> np.uint64(11)) * 2.0**-53
+            np.minimum.at(ranks, position[lower], rank)
+    return signatures
 
 
 def _sign(width: int):
@@ -74,25 +86,24 @@ def _sign(width: int):
         for batch in batches:
             ids = batch.column("doc_id")
             for row, texts in text_chunks(batch):
-                words = split_words(texts, SPACED)
-                sizes, first, second, bands, signatures = [], [], [], [], []
-                for i in range(len(texts)):
-                    own = shingles(words.of_text(i), width)
-                    sizes.append(len(own))
-                    first.append(int(mix(own).sum(dtype=np.uint64).view(np.int64)))
-                    second.append(int(mix(own ^ bands_of[0]).sum(dtype=np.uint64).view(np.int64)))
-                    if len(own):
-                        bits = mix(super_min_hash(own).view(np.uint64))
-                        keys = word_windows(bits, BAND_ROWS)[::BAND_ROWS]
-                        bands.append(mix(keys ^ bands_of).view(np.int64))
-                        signatures.append((bits >> np.uint64(48)).astype(np.uint16).tobytes())
-                    else:
-                        bands.append([])
-                        signatures.append(b"")
+                sets = shingle_sets(split_words(texts, SPACED), width)
+                sizes = np.array([len(s) for s in sets])
+                elements, ends = np.concatenate(sets), np.cumsum(sizes)
+
+                def sums(values):
+                    total = np.append(np.uint64(0), np.cumsum(values))
+                    return pa.array((total[ends] - total[ends - sizes]).view(np.int64))
+
+                owner = np.repeat(np.arange(len(sets)), sizes)
+                bits = mix(super_min_hashes(elements, owner, len(sets)).view(np.uint64))
+                keys = word_windows(bits.ravel(), BAND_ROWS)[::BAND_ROWS].reshape(-1, BANDS)
+                bands = mix(keys ^ bands_of).view(np.int64)
+                signatures = (bits >> np.uint64(48)).astype(np.uint16)
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(row, len(texts)), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()),
-                     pa.array(second, pa.int64()), pa.array(bands, pa.list_(pa.int64())),
-                     pa.array(signatures, pa.binary())],
+                    [ids.slice(row, len(texts)), pa.array(sizes, pa.int64()), sums(mix(elements)),
+                     sums(mix(elements ^ bands_of[0])),
+                     pa.array([b if n else [] for b, n in zip(bands, sizes)], pa.list_(pa.int64())),
+                     pa.array([s.tobytes() if n else b"" for s, n in zip(signatures, sizes)], pa.binary())],
                     ["doc_id", "n_shingles", "set_a", "set_b", "bands", "signature"])
     return sign
 
@@ -136,8 +147,7 @@ def _shingle_sets(width: int):
         for batch in batches:
             ids = batch.column("doc_id")
             for row, texts in text_chunks(batch):
-                words = split_words(texts, SPACED)
-                sets = [shingles(words.of_text(i), width).tobytes() for i in range(len(texts))]
+                sets = [s.tobytes() for s in shingle_sets(split_words(texts, SPACED), width)]
                 yield pa.RecordBatch.from_arrays([ids.slice(row, len(sets)), pa.array(sets, pa.binary())],
                                                  ["doc_id", "shingles"])
     return read

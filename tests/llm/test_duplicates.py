@@ -87,6 +87,19 @@ def test_signatures_estimate_similarity():
     assert len(one) == minhash.SIGNATURE and sorted(one.astype(int)) == list(range(minhash.SIGNATURE))
 
 
+def test_sets_signed_together_have_their_own_signatures(monkeypatch):
+    # Sets end anywhere in a slice, one is longer than a slice, and one is empty.
+    monkeypatch.setattr(minhash, "SLICE", 64)
+    words = minhash.mix(np.arange(400, dtype=np.uint64))
+    sizes = [1, 0, 300, 7, 92]
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    together = minhash.super_min_hashes(words, owner, len(sizes))
+    for k, signature in enumerate(together):
+        assert (signature == minhash.super_min_hash(words[owner == k])).all()
+        ranks = [minhash.super_min_hash(w[None]) for w in words[owner == k]]
+        assert (signature == np.min([*ranks, np.full(minhash.SIGNATURE, minhash.SIGNATURE + 1.0)], axis=0)).all()
+
+
 def test_embedding_links_match_plain_cosines(spark):
     rng = np.random.default_rng(2)
     rows = []
