op7_minhash_near_dedup: shuffle shingle sets once and compare equal groups once

Symptom: With five times the documents, the query shuffled 6.3 times as much: 100 MB written over 0.10 GB, 628 MB over 0.51 GB.
Evidence: Shingle sets were shuffled to find their task and again to reach it (103 and 101 MB); with few documents the first shuffle is a broadcast. Documents that are much alike share many bands, and each of these groups was compared anew: 336,652 rows with signatures were sent. Classes of equal documents were grouped again by every step.
Fix: Shingle sets are made once a text's task is known, so only the text is shuffled before (57 MB). Of groups with the same members, one is compared. The classes are stored.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 688 -> 478 s, shuffle 0.74 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.52 GB, longest task 33 -> 16 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 4642 -> 2517 s, shuffle 8.59 -> 7.77 GB, spill 0.00 -> 0.00 GB, read 21.65 -> 21.46 GB, longest task 77 -> 33 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 0.6 GB of input CPU 770 -> 580 s, shuffle 0.68 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.90 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -104,18 +104,22 @@ def link_members(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> lis
 
 
 def link_groups(members: DataFrame, group: str, details: DataFrame, work: Callable[[pa.Table], Sequence],
-                block_rows: int, weight: str | None = None, block_weight: int = 1) -> DataFrame:
+                block_rows: int, weight: str | None = None, block_weight: int = 1,
+                prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Links (a, b) that connect the members of every group as all their links would.
 
     ``members`` has a row for each group and doc_id, and ``details`` what ``work``
     needs to know of a doc_id. ``work`` gets the rows of a task and returns links as
-    ``link_members`` finds them, with members in the order of their doc_id.
+    ``link_members`` finds them, with members in the order of their doc_id. ``prepare``
+    may turn the details into what ``work`` needs, once their ``task`` is known: large
+    columns made there are shuffled only once.
 
     A group of up to ``block_rows`` is one task. A larger one is cut into blocks,
     and its smallest doc_id, the centre, joins each of them. Members that turn out
     to be connected with the centre need not meet again, so a large group of alike
     members is sent about once. Only the others go on to meet all blocks.
     With a ``weight`` column, blocks also hold about ``block_weight`` of it at most.
+    Of groups with the same members, only one is compared.
     """
     def blocks():
         rows = F.count(F.lit(1)) / block_rows
@@ -128,11 +132,15 @@ def link_groups(members: DataFrame, group: str, details: DataFrame, work: Callab
         return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
     def links(tasks):
-        return stored(by_task(tasks.join(details, "doc_id"), work, ("a", "b")))
+        return stored(by_task(prepare(tasks.join(details, "doc_id")), work, ("a", "b")))
 
     sizes = (members.groupBy(group).agg(F.count(F.lit(1)).alias("n"), blocks().alias("blocks"),
                                         F.min("doc_id").alias("centre")).where("n > 1").drop("n"))
     placed = stored(members.join(sizes, group).withColumn("block", block_of("doc_id", "blocks")))
+    who = F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who")
+    different = (placed.groupBy(group, "centre").agg(F.count(F.lit(1)).alias("n"), who)
+                 .groupBy("centre", "n", "who").agg(F.min(group).alias(group)))
+    placed = stored(placed.join(different.select(group), group, "left_semi"))
     centres = (placed.where("blocks > 1 AND doc_id = centre")
                .select("doc_id", group, F.explode(F.array_remove(numbers("blocks"), F.col("block"))).alias("block")))
     found = links(placed.select("doc_id", group, "block").unionByName(centres)

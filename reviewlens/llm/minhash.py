@@ -145,11 +145,11 @@ def _similar_sets(percent: int):
 def _shingle_sets(width: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id")
+            ids, tasks = batch.column("doc_id"), batch.column("task")
             for row, texts in text_chunks(batch):
                 sets = [s.tobytes() for s in shingle_sets(split_words(texts, SPACED), width)]
-                yield pa.RecordBatch.from_arrays([ids.slice(row, len(sets)), pa.array(sets, pa.binary())],
-                                                 ["doc_id", "shingles"])
+                yield pa.RecordBatch.from_arrays([ids.slice(row, len(sets)), tasks.slice(row, len(sets)),
+                                                  pa.array(sets, pa.binary())], ["doc_id", "task", "shingles"])
     return read
 
 
@@ -166,17 +166,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     signed = stored(texts.mapInArrow(_sign(shingle_words), "doc_id long, n_shingles long, set_a long, set_b long, "
                                                            "bands array<long>, signature binary"))
     # Documents with equal sets are one member from here on, so exact copies cost nothing.
-    classes = (signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
-               .agg(F.min("doc_id").alias("first_id")))
+    classes = stored(signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
+                     .agg(F.min("doc_id").alias("first_id")))
     members = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     bands = members.select("doc_id", F.explode("bands").alias("band"))
     alike = link_groups(bands, "band", members.select("doc_id", "signature"), _similar_signatures(similarity_percent),
                         BLOCK_ROWS)
     families = stored(connect(alike).select(F.col("node").alias("doc_id"), F.col("root").alias("family")))
-    sets = (texts.join(families.select("doc_id"), "doc_id", "left_semi")
-            .mapInArrow(_shingle_sets(shingle_words), "doc_id long, shingles binary"))
-    links = link_groups(families.join(members.select("doc_id", "n_shingles"), "doc_id"), "family", sets,
-                        _similar_sets(similarity_percent), BLOCK_ROWS, "n_shingles", BLOCK_SHINGLES)
+    links = link_groups(families.join(members.select("doc_id", "n_shingles"), "doc_id"), "family",
+                        texts.join(families.select("doc_id"), "doc_id", "left_semi"), _similar_sets(similarity_percent),
+                        BLOCK_ROWS, "n_shingles", BLOCK_SHINGLES,
+                        lambda rows: rows.mapInArrow(_shingle_sets(shingle_words), "doc_id long, task long, shingles binary"))
     roots = connect(links).select(F.col("node").alias("first_id"), "root")
     joined = classes.join(roots, "first_id", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("root", "first_id").alias("_root"))

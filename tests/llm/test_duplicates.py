@@ -79,6 +79,18 @@ def test_a_large_group_of_alike_members_is_sent_about_once(spark):
     assert {r.node: r.root for r in groups.connect(links).collect()} == dict.fromkeys(range(601), 0)
 
 
+def test_groups_with_the_same_members_are_compared_once(spark):
+    def work(rows):
+        ids = sorted(rows["doc_id"].to_pylist())
+        return list(zip(*((ids[0], i) for i in ids[1:])))
+
+    # Repeated rows of a member count: groups 3 and 4 have the same smallest member and number of rows.
+    teams = {0: [1, 2, 3], 1: [3, 2, 1], 2: [1, 2], 3: [1, 5, 5], 4: [1, 6, 6], 5: [8]}
+    members = spark.createDataFrame([(t, i) for t, ids in teams.items() for i in ids], "team long, doc_id long")
+    found = groups.link_groups(members, "team", members.select("doc_id").distinct(), work, 20).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 2), (1, 2), (1, 3), (1, 5), (1, 5), (1, 6), (1, 6)]
+
+
 def test_signatures_estimate_similarity():
     words = split_words([" ".join(map(str, range(2000))).encode()], SPACED).hashes
     a, b = (minhash.super_min_hash(np.sort(words[s])) for s in (slice(0, 900), slice(100, 1000)))
