op3_embedding_near_dedup: read vectors from Arrow without Python lists

Symptom: The query took 3218 CPU seconds a GB over 0.02 GB of embeddings, 2396 of them (before correction for the machine's speed) in Python.
Evidence: Comparing vectors inside buckets took 50 of the tasks' 67 seconds. Most of that turned every number of every vector into a Python object and back; the rest searched for neighbours of vectors that have none.
Fix: Vectors and bucket numbers go from Arrow to numpy as whole arrays, and only vectors with a neighbour are searched from. Links, counts and components are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 366 -> 242 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 11 -> 2 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 2243 -> 873 s, shuffle 12.44 -> 12.44 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.66 GB, longest task 56 -> 23 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 332 -> 292 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +44,8 @@ def comparable(vector: Column) -> Column:
 
 def unit_rows(column: pa.ChunkedArray | pa.Array, n: int) -> np.ndarray:
     """Vectors of equal length as rows of length 1, in double precision."""
-    rows = np.array(column.to_pylist(), np.float64).reshape(n, -1)
-    rows /= np.abs(rows).max(1, keepdims=True)
+    rows = np.array(pc.list_flatten(column), np.float64).reshape(n, -1)
+    rows = rows / np.abs(rows).max(1, keepdims=True)
     return rows / np.sqrt((rows * rows).sum(1, keepdims=True))
 
 
@@ -73,13 +74,16 @@ def _links(min_cosine: float):
         n = len(rows)
         ids, copies = rows["vec_id"].to_pylist(), rows["copies"].to_numpy()
         vectors = unit_rows(rows["embedding"], n)
-        buckets = np.array(rows["buckets"].to_pylist(), np.int64).reshape(n, -1)
+        buckets = np.array(pc.list_flatten(rows["buckets"]), np.int64).reshape(n, -1)
         block, home = rows["block"].to_numpy(), rows["home"].to_numpy()
         table = int(np.argmax(buckets[0] == rows["bucket"][0].as_py()))
         close = vectors @ vectors.T >= min_cosine
         np.fill_diagonal(close, False)
-        found = [(ids[i], ids[j], 0) for i, j in link_members(n, lambda i, rest: close[i, rest])]
-        for i in np.flatnonzero(close.any(1)):
+        # Most vectors have no neighbour and need no search.
+        some = np.flatnonzero(close.any(1))
+        found = [(ids[some[i]], ids[some[j]], 0)
+                 for i, j in link_members(len(some), lambda i, rest: close[some[i], some[rest]])]
+        for i in some:
             near = np.flatnonzero(close[i])
             # A pair counts once: in the first table where it meets, and for one block in its home task.
             first = (buckets[near] == buckets[i]).argmax(1) == table

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import plain
+import pyarrow as pa
 import pytest
 
 from reviewlens.llm import embeddings, groups, minhash, repeats
@@ -112,6 +113,27 @@ def test_sets_signed_together_have_their_own_signatures(monkeypatch):
         assert (signature == np.min([*ranks, np.full(minhash.SIGNATURE, minhash.SIGNATURE + 1.0)], axis=0)).all()
 
 
+@pytest.mark.parametrize("kind", [pa.float32(), pa.float64()])
+def test_unit_rows_of_sliced_and_chunked_columns(kind):
+    vectors = np.random.default_rng(2).standard_normal((30, 6)).astype(kind.to_pandas_dtype())
+    column = pa.array(list(vectors), pa.list_(kind))
+    expected = vectors / np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)
+    assert np.allclose(embeddings.unit_rows(column.slice(5, 20), 20), expected[5:25], rtol=1e-12)
+    chunks = pa.chunked_array([column.slice(20, 10), column.slice(0, 3)])
+    assert np.allclose(embeddings.unit_rows(chunks, 13), expected[[*range(20, 30), 0, 1, 2]], rtol=1e-12)
+
+
+def test_only_vectors_with_neighbours_are_searched(monkeypatch):
+    searched = []
+    monkeypatch.setattr(embeddings, "link_members", lambda n, linked: searched.append(n) or groups.link_members(n, linked))
+    vectors = np.eye(9)[[0, 1, 2, 3, 2, 4, 5, 2]]
+    n = len(vectors)
+    rows = pa.table({"vec_id": range(10, 10 + n), "copies": [1] * n, "embedding": list(vectors), "buckets": [[7]] * n,
+                     "bucket": [7] * n, "block": [0] * n, "home": [True] * n})
+    assert list(zip(*embeddings._links(0.93)(rows))) == [(12, 14, 0), (12, 17, 0), (12, 12, 2), (14, 14, 2), (17, 17, 2)]
+    assert searched == [3]
+
+
 def test_embedding_links_match_plain_cosines(spark):
     rng = np.random.default_rng(2)
     rows = []
